@@ -58,7 +58,7 @@ def assign_numeric_bin(value_col: str = "value", edges_col: str = "inner_edges")
     return F.size(F.filter(F.col(edges_col), lambda e: e <= F.col(value_col)))
 
 
-def _psi_from_bins(
+def psi_from_bins(
     base_bins: DataFrame,
     cur_bins: DataFrame,
     by: Sequence[str],
@@ -103,7 +103,8 @@ def _psi_from_bins(
     return out.select(
         *by,
         "feature",
-        (F.coalesce("base_only", F.lit(0.0)) + F.coalesce("delta", F.lit(0.0))).alias("psi"),
+        # Every term is >= 0; clamping removes rounding left by the subtraction above.
+        F.greatest(F.coalesce("base_only", F.lit(0.0)) + F.coalesce("delta", F.lit(0.0)), F.lit(0.0)).alias("psi"),
         (F.coalesce("base_bins", F.lit(0)) + F.coalesce("new_bins", F.lit(0))).cast("int").alias("union_bins"),
         F.coalesce("base_total", F.lit(0)).alias("base_total"),
         F.col("cur_total"),
@@ -141,7 +142,7 @@ def psi_numeric(
             F.when(F.col("inner_edges").isNotNull(), assign_numeric_bin()).otherwise(F.lit(0)),
         ).alias("bin"),
     )
-    raw = _psi_from_bins(base_bins, cur_bins, by).join(edges_b, "feature", "left")
+    raw = psi_from_bins(base_bins, cur_bins, by).join(edges_b, "feature", "left")
     valid = (
         (F.coalesce("n_edges", F.lit(0)) > 2) & (F.col("base_total") > 0) & (F.col("cur_total") > 0)
     )
@@ -172,7 +173,7 @@ def psi_categorical(
     cur_bins = categorical_long(current, features, keep=by, drop_missing=False).select(
         *by, "feature", F.col("key").alias("bin")
     )
-    raw = _psi_from_bins(base_bins, cur_bins, by)
+    raw = psi_from_bins(base_bins, cur_bins, by)
     return raw.select(*by, "feature", "psi", F.col("union_bins").alias("n_bins"))
 
 
