@@ -34,7 +34,11 @@ def build_session(master: str | None = None, app_name: str = "churnwise", **conf
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; an error when none is configured."""
+    """The shared checkpoint folder of the session.
+
+    Taken from `spark.checkpoint.dir`; when that is unset, a folder under the session's
+    table warehouse, which a cluster keeps on shared storage.
+    """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
@@ -42,9 +46,15 @@ def checkpoint_root(spark: SparkSession) -> str:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir() or root
     if not root:
-        raise RuntimeError(
-            "no shared folder: set spark.checkpoint.dir to a folder every executor can reach"
-        )
+        # Without a checkpoint folder, state goes with the session's tables.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError(
+                "no shared folder: set spark.checkpoint.dir to a folder every executor can reach"
+            )
+        root = warehouse.rstrip("/") + "/_churnwise_checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")
 
 
