@@ -232,3 +232,14 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
         fitted = mo.fit_churn_model(split.where(F.col("split") == "train"), roles.numerical, roles.categorical, preset)
         rows += mo.feature_importance(fitted, preset.family)
     return spark.createDataFrame(rows, "model string, feature string, importance double")
+
+
+def feature_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean absolute and mean exact tree Shapley attribution of every model input column
+    of the depth-wise trees, over all test rows."""
+    from churnwise.operators.attribution import attribution_summary
+
+    roles = training_roles(spark, data_dir)
+    split = split_rows(spark, data_dir)
+    fitted = mo.fit_churn_model(split.where(F.col("split") == "train"), roles.numerical, roles.categorical, mo.DEPTHWISE)
+    return attribution_summary(fitted, split.where(F.col("split") == "test"))
