@@ -71,6 +71,20 @@ def psi_from_bins(
     cur_total).
     """
     by = list(by)
+    cur_all = cur_bins.groupBy(*by, "feature", "bin").agg(F.count(F.lit(1)).alias("c_n"))
+    return psi_from_histograms(base_bins, cur_all, by)
+
+
+def psi_from_histograms(
+    base_bins: DataFrame,
+    cur_all: DataFrame,
+    by: Sequence[str],
+) -> DataFrame:
+    """PSI per (by..., feature) from baseline rows and a current histogram.
+
+    `cur_all` has (by..., feature, bin, c_n) counts, bin NULL counting missing values.
+    """
+    by = list(by)
     base_hist = base_bins.groupBy("feature", "bin").agg(F.count(F.lit(1)).alias("b_n"))
     base_tot = base_hist.groupBy("feature").agg(F.sum("b_n").alias("base_total"))
     base_hist = base_hist.join(base_tot, "feature").withColumn("b_share", F.col("b_n") / F.col("base_total"))
@@ -80,7 +94,6 @@ def psi_from_bins(
         F.count(F.lit(1)).alias("base_bins"),
         F.first("base_total").alias("base_total"),
     )
-    cur_all = cur_bins.groupBy(*by, "feature", "bin").agg(F.count(F.lit(1)).alias("c_n"))
     frame = cur_all.groupBy(*by, "feature").agg(
         F.sum(F.when(F.col("bin").isNotNull(), F.col("c_n")).otherwise(0)).alias("cur_total")
     )

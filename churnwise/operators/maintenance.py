@@ -69,10 +69,13 @@ def upsert(
     current = read_current(spark, path)
     rows = incoming if current is None else current.unionByName(incoming.select(*current.columns))
     others = [c for c in rows.columns if c not in keys]
-    merged = rows.groupBy(*keys).agg(
-        F.max_by(F.struct(*others), F.struct(*prefer, *others)).alias("_row")
-    ).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others])
-    merged = merged.select(*rows.columns)
+    if others:
+        merged = rows.groupBy(*keys).agg(
+            F.max_by(F.struct(*others), F.struct(*prefer, *others)).alias("_row")
+        ).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others])
+        merged = merged.select(*rows.columns)
+    else:
+        merged = rows.dropDuplicates()
     if current is not None and merged.exceptAll(current).limit(1).count() == 0 and current.exceptAll(merged).limit(1).count() == 0:
         return current
     return write_version(spark, merged, path)
