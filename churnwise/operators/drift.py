@@ -53,6 +53,31 @@ def numeric_bin_edges(baseline_long: DataFrame, bins: int = 10) -> DataFrame:
     )
 
 
+def approx_bin_edges(baseline_long: DataFrame, bins: int = 10, accuracy: int = 10000) -> DataFrame:
+    """(feature, edges, inner_edges, n_edges) with approximate inner quantiles.
+
+    Inner edges are baseline values whose rank is within m / accuracy of the exact
+    position, from one sketch pass; the outer edges are the exact min and max.
+    """
+    inner_levels = [i / bins for i in range(1, bins)]
+    agg = baseline_long.groupBy("feature").agg(
+        F.min("value").alias("_min"),
+        F.max("value").alias("_max"),
+        F.percentile_approx("value", inner_levels, accuracy).alias("_inner"),
+    )
+    edges = F.array_sort(
+        F.array_distinct(F.concat(F.array(F.col("_min")), F.col("_inner").cast("array<double>"), F.array(F.col("_max"))))
+    )
+    out = agg.select("feature", edges.alias("edges"))
+    n = F.size("edges")
+    return out.select(
+        "feature",
+        "edges",
+        F.slice("edges", 2, F.greatest(n - 2, F.lit(0))).alias("inner_edges"),
+        n.alias("n_edges"),
+    )
+
+
 def assign_numeric_bin(value_col: str = "value", edges_col: str = "inner_edges"):
     """Bin index of a value: the number of inner edges at or below it (bins [lo, hi))."""
     return F.size(F.filter(F.col(edges_col), lambda e: e <= F.col(value_col)))

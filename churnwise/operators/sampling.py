@@ -34,10 +34,14 @@ def rank_rows(df: DataFrame, by: Sequence[str], keys: Sequence[str]) -> DataFram
     Rows tied on `keys` get consecutive ranks in an arbitrary order. Ranks of distinct
     keys come from skew-safe running totals over the key counts; ties are numbered per
     input partition, so a key with a large share of the rows is spread over many tasks.
+    The input is checkpointed once to fix the ids that number the ties.
     """
     by = list(by)
     keys = list(keys)
+    # Partition and row ids must be the same in every branch below and after any
+    # recomputation, so they are fixed by a reliable checkpoint.
     rows = df.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
+    rows = rows.checkpoint(eager=True)
     per_part = rows.groupBy(*by, *keys, "_pid").agg(F.count(F.lit(1)).alias("_c"))
     per_key = per_part.groupBy(*by, *keys).agg(F.sum("_c").alias("_kc"))
     cum, _ = running_totals(per_key, by, [F.col(k).asc() for k in keys], ["_kc"])
