@@ -218,9 +218,8 @@ def stream_label_join(
     """
     ok = runs.where(F.col("status") == "succeeded").select("run_id")
     scores = landed(spark, scores_source, scores_schema, files_per_trigger)
-    scores = scores.where(F.col("proba_churn").isNotNull()).join(ok, "run_id", "left_semi").select(
-        "run_id", "customer_id", "proba_churn", F.col("prediction").cast("int").alias("prediction"), "scored_at"
-    )
+    # The labelled table is keyed by (run_id, customer_id, proba_churn, scored_at).
+    scores = scores.where(F.col("proba_churn").isNotNull()).join(ok, "run_id", "left_semi").select(*mt.LABEL_KEYS)
     outcomes = landed(spark, outcomes_source, outcomes_schema, files_per_trigger)
     outcomes = outcomes.where(F.col("churn").isNotNull()).select(
         "customer_id", F.col("churn").cast("int").alias("churn"), F.col("observed_at").alias("labelled_at")
@@ -229,7 +228,7 @@ def stream_label_join(
     label_table = f"{output}/labels"
 
     def write_scores(batch: DataFrame, epoch: int) -> None:
-        mt.upsert(spark, batch.dropDuplicates(), score_table, mt.SCORE_COLUMNS, [])
+        mt.upsert(spark, batch.dropDuplicates(), score_table, mt.LABEL_KEYS, [])
 
     def write_labels(batch: DataFrame, epoch: int) -> None:
         latest = batch.groupBy("customer_id").agg(
