@@ -54,6 +54,9 @@ def running_totals(
 ) -> tuple[DataFrame, DataFrame]:
     """Inclusive running sums of the `sums` columns in `order` within each `by` group.
 
+    The range-partitioned rows with their partition-local sums are checkpointed once,
+    so the offsets always match the ranges they are added to.
+
     Returns (rows, segments). `rows` is the input plus one `cum_<name>` column per summed
     column and the range partition id; `segments` has one row per (range partition,
     group) with the partition's total `tot_<name>` and the group's total before it
@@ -71,6 +74,10 @@ def running_totals(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     local = ranged.select("*", *[F.sum(F.col(s)).over(w).alias(f"_loc_{s}") for s in sums])
+    # Range bounds are sampled from the input, whose row order after a shuffle is not
+    # fixed; both uses of `local` below must see the same assignment of rows to ranges,
+    # also after an executor is lost, so it is written once to the checkpoint folder.
+    local = local.checkpoint(eager=True)
     totals = local.groupBy(PART, *by).agg(*[F.sum(s).alias(f"tot_{s}") for s in sums])
     wo = (Window.partitionBy(*by) if by else Window).orderBy(PART).rowsBetween(
         Window.unboundedPreceding, -1

@@ -16,6 +16,116 @@ from churnwise.sources.tables import churn_outcomes, read_table, scored_rows, sc
 
 RUN = ["run_id"]
 
+# Labelled scores in DuckDB SQL: kept scores of succeeded runs, repeats once, each with
+# its customer's latest labelled outcome (churn wins ties).
+LABELLED_SCORES_SQL = """
+ok AS (SELECT run_id FROM scoring_runs WHERE status = 'succeeded'),
+kept AS (
+  SELECT DISTINCT run_id, customer_id, proba_churn, CAST(prediction AS INTEGER) AS prediction, scored_at
+  FROM scored_rows WHERE proba_churn IS NOT NULL AND run_id IN (SELECT run_id FROM ok)
+),
+lab AS (
+  SELECT customer_id, churn, observed_at AS labelled_at FROM (
+    SELECT customer_id, CAST(churn AS INTEGER) AS churn, observed_at,
+           row_number() OVER (PARTITION BY customer_id ORDER BY observed_at DESC, churn DESC) AS rn
+    FROM churn_outcomes WHERE churn IS NOT NULL
+  ) WHERE rn = 1
+),
+ls AS (SELECT k.*, l.churn AS y, k.proba_churn AS p FROM kept k JOIN lab l USING (customer_id))
+"""
+
+CONFUSION_BY_RUN_SQL = "WITH " + LABELLED_SCORES_SQL + """,
+c AS (
+  SELECT run_id,
+    CAST(count(*) FILTER (WHERE p < 0.5 AND y = 0) AS DOUBLE) AS tn,
+    CAST(count(*) FILTER (WHERE p >= 0.5 AND y = 0) AS DOUBLE) AS fp,
+    CAST(count(*) FILTER (WHERE p < 0.5 AND y = 1) AS DOUBLE) AS fn,
+    CAST(count(*) FILTER (WHERE p >= 0.5 AND y = 1) AS DOUBLE) AS tp
+  FROM ls GROUP BY run_id
+),
+m AS (
+  SELECT *, (tp + tn) / (tp + tn + fp + fn) AS accuracy,
+    CASE WHEN tp + fp = 0 THEN 0 ELSE tp / (tp + fp) END AS precision,
+    CASE WHEN tp + fn = 0 THEN 0 ELSE tp / (tp + fn) END AS recall
+  FROM c
+)
+SELECT run_id, tn, fp, fn, tp, accuracy, precision, recall,
+  CASE WHEN precision + recall = 0 THEN 0 ELSE 2 * precision * recall / (precision + recall) END AS f1_score
+FROM m
+"""
+
+BRIER_BY_RUN_SQL = "WITH " + LABELLED_SCORES_SQL + """
+SELECT run_id, avg((p - y) * (p - y)) AS brier FROM ls GROUP BY run_id
+"""
+
+LOG_LOSS_BY_RUN_SQL = "WITH " + LABELLED_SCORES_SQL + """,
+q AS (SELECT run_id, y, least(greatest(p, 1e-6), 1 - 1e-6) AS q FROM ls)
+SELECT run_id, -avg(y * ln(q) + (1 - y) * ln(1 - q)) AS log_loss FROM q GROUP BY run_id
+"""
+
+# Per run and distinct score: label counts and running totals from the highest score.
+THRESHOLDS_SQL = LABELLED_SCORES_SQL + """,
+t AS (SELECT run_id, p, sum(y) AS pos, sum(1 - y) AS neg FROM ls GROUP BY run_id, p),
+c AS (
+  SELECT *,
+    sum(pos) OVER (PARTITION BY run_id ORDER BY p DESC ROWS UNBOUNDED PRECEDING) AS tp,
+    sum(neg) OVER (PARTITION BY run_id ORDER BY p DESC ROWS UNBOUNDED PRECEDING) AS fp,
+    sum(pos) OVER (PARTITION BY run_id) AS n_pos,
+    sum(neg) OVER (PARTITION BY run_id) AS n_neg
+  FROM t
+)
+"""
+
+ROC_AUC_BY_RUN_SQL = "WITH " + THRESHOLDS_SQL + """
+SELECT run_id,
+  CASE WHEN max(n_pos) > 0 AND max(n_neg) > 0
+       THEN sum(neg * (tp - pos / 2.0)) / (max(n_pos) * max(n_neg)) END AS roc_auc
+FROM c GROUP BY run_id
+"""
+
+AVERAGE_PRECISION_BY_RUN_SQL = "WITH " + THRESHOLDS_SQL + """
+SELECT run_id,
+  CASE WHEN max(n_pos) > 0 THEN sum((pos / n_pos) * (tp / (tp + fp))) END AS pr_auc
+FROM c GROUP BY run_id
+"""
+
+KS_BY_RUN_SQL = "WITH " + THRESHOLDS_SQL + """
+SELECT run_id, coalesce(max(abs(tp / greatest(n_pos, 1) - fp / greatest(n_neg, 1))), 0) AS ks
+FROM c GROUP BY run_id
+"""
+
+CALIBRATION_BY_RUN_SQL = "WITH " + LABELLED_SCORES_SQL + """,
+b AS (
+  SELECT run_id, p, y, CAST(1 + (p > 0.1)::INT + (p > 0.2)::INT + (p > 0.3)::INT + (p > 0.4)::INT
+    + (p > 0.5)::INT + (p > 0.6)::INT + (p > 0.7)::INT + (p > 0.8)::INT + (p > 0.9)::INT AS INTEGER) AS bin
+  FROM ls
+)
+SELECT run_id, bin, count(*) AS n, avg(p) AS mean_proba, avg(y) AS observed_rate FROM b GROUP BY run_id, bin
+"""
+
+SEGMENT_BY_AREA_SQL = "WITH " + LABELLED_SCORES_SQL + """,
+areas AS (SELECT DISTINCT customer_id, area FROM subscribers),
+rows AS (SELECT ls.*, a.area FROM ls LEFT JOIN areas a USING (customer_id)),
+overall AS (SELECT avg(y) AS rate FROM rows)
+SELECT area, count(*) AS count, avg(p) AS avg_proba, avg(y) AS actual_rate,
+  CASE WHEN (SELECT rate FROM overall) <> 0 THEN avg(y) / (SELECT rate FROM overall) END AS lift
+FROM rows WHERE area IS NOT NULL GROUP BY area
+"""
+
+PENDING_BATCHES_SQL = """
+WITH rows AS (SELECT batch_id, count(*) AS rows FROM incoming_batches GROUP BY batch_id),
+mine AS (SELECT * FROM scoring_runs WHERE model_version = 11),
+last AS (
+  SELECT batch_id, status AS last_status FROM (
+    SELECT batch_id, status, row_number() OVER (PARTITION BY batch_id ORDER BY started_at DESC, run_id DESC) AS rn
+    FROM mine
+  ) WHERE rn = 1
+)
+SELECT r.batch_id, r.rows, l.last_status
+FROM rows r LEFT JOIN last l USING (batch_id)
+WHERE r.batch_id NOT IN (SELECT batch_id FROM mine WHERE status = 'succeeded')
+"""
+
 
 def labelled(spark: SparkSession, data_dir: str, run_columns=()) -> DataFrame:
     return ev.labelled_scores(

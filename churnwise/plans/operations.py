@@ -21,6 +21,25 @@ from churnwise.sources.tables import churn_outcomes, read_table, scored_rows, sc
 
 SEED = 753
 
+# Distinct scored rows with copies and disposition, in DuckDB SQL.
+DEDUP_SCORED_ROWS_SQL = """
+WITH d AS (
+  SELECT run_id, customer_id, proba_churn, CAST(prediction AS INTEGER) AS prediction, scored_at, count(*) AS copies
+  FROM scored_rows GROUP BY ALL
+)
+SELECT d.*, CASE WHEN r.status = 'succeeded' THEN 'kept' WHEN r.status IS NULL THEN 'orphan' ELSE 'quarantined' END AS disposition
+FROM d LEFT JOIN scoring_runs r USING (run_id)
+"""
+
+# Latest succeeded score per customer, in DuckDB SQL.
+LATEST_CUSTOMER_SCORE_SQL = """
+SELECT customer_id, run_id, proba_churn, CAST(prediction AS INTEGER) AS prediction, scored_at FROM (
+  SELECT s.*, row_number() OVER (PARTITION BY customer_id ORDER BY scored_at DESC, proba_churn DESC, run_id DESC) AS rn
+  FROM scored_rows s
+  WHERE proba_churn IS NOT NULL AND run_id IN (SELECT run_id FROM scoring_runs WHERE status = 'succeeded')
+) WHERE rn = 1
+"""
+
 
 def _state(spark: SparkSession, data_dir: str, name: str) -> str:
     return output_folder(spark, name, source_key(data_dir))

@@ -12,6 +12,29 @@ from churnwise.sources.tables import read_table
 from churnwise.sources.writers import materialize, write_report
 
 
+def _missing_test(column: str) -> str:
+    if schema.stored_type(column) == "double":
+        return f'("{column}" IS NULL OR isnan("{column}"))'
+    return f'"{column}" IS NULL'
+
+
+# Missing values per column of the training snapshot, in DuckDB SQL.
+MISSING_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS feature, '{schema.stored_type(c)}' AS dtype, "
+    f"count(*) FILTER (WHERE {_missing_test(c)}) AS missing_count, "
+    f"count(*) FILTER (WHERE {_missing_test(c)}) / count(*) AS missing_pct FROM subscribers"
+    for c in schema.SUBSCRIBER_COLUMNS
+)
+
+# Missing values per incoming batch and feature, in DuckDB SQL.
+QUALITY_BY_BATCH_SQL = "\nUNION ALL\n".join(
+    f"SELECT batch_id, '{c}' AS feature, count(*) AS rows, "
+    f"count(*) FILTER (WHERE {_missing_test(c)}) AS missing_count, "
+    f"count(*) FILTER (WHERE {_missing_test(c)}) / count(*) AS missing_pct FROM incoming_batches GROUP BY batch_id"
+    for c in schema.FEATURES
+)
+
+
 def _subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "subscribers")
 

@@ -37,3 +37,18 @@ SUBSCRIBER_COLUMNS = [ID_COLUMN] + FEATURES + [TARGET_COLUMN]
 # The feature list the model uses at full size: crclscod has more than 50 codes and is
 # high-cardinality there.
 MODEL_FEATURES = [f for f in FEATURES if f != "crclscod"]
+
+# Stored types of the subscriber columns, as Spark prints them.
+LONG_COLUMNS = ["customer_id", "adjqty", "months", "actvsubs", "uniqsubs", "churn"]
+STRING_COLUMNS = [
+    "area", "asl_flag", "crclscod", "creditcd", "dualband", "ethnic", "hnd_webcap", "marital",
+    "new_cell", "prizm_social_one", "refurb_new",
+]
+
+
+def stored_type(column: str) -> str:
+    if column in LONG_COLUMNS:
+        return "bigint"
+    if column in STRING_COLUMNS:
+        return "string"
+    return "double"
