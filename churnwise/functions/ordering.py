@@ -114,6 +114,7 @@ def exact_quantiles(
     value: str,
     levels: Sequence[float],
     method: str = "auto",
+    rows_bound: int | None = None,
 ) -> DataFrame:
     """Exact quantiles of `value` per `by` group, interpolated at position (m - 1) * q.
 
@@ -124,9 +125,14 @@ def exact_quantiles(
     values in one task; 'ranked' works on the range-partitioned table of distinct
     values and their counts, so no group needs to fit in one task; 'auto' checks the
     largest group's distinct count first (one approximate pass) and takes 'memory' only
-    when it is far below `IN_MEMORY_DISTINCT_LIMIT`.
+    when it is far below `IN_MEMORY_DISTINCT_LIMIT`. `rows_bound`, an upper bound on
+    the rows of any group (such as the source table's row count), skips that pass when it
+    already proves the groups small.
     """
     by = list(by)
+    if method == "auto" and rows_bound is not None and rows_bound <= IN_MEMORY_DISTINCT_LIMIT // 2:
+        # No group can have more distinct values than the source has rows.
+        method = "memory"
     if method == "auto":
         widest = (
             df.groupBy(*by).agg(F.approx_count_distinct(value, 0.05).alias("_d")).agg(F.max("_d")).first()[0]

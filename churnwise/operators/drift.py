@@ -29,13 +29,13 @@ def decile_levels(bins: int = 10) -> list[float]:
     return [i / bins for i in range(bins + 1)]
 
 
-def numeric_bin_edges(baseline_long: DataFrame, bins: int = 10) -> DataFrame:
+def numeric_bin_edges(baseline_long: DataFrame, bins: int = 10, rows_bound: int | None = None) -> DataFrame:
     """(feature, edges, inner_edges, n_edges) from the baseline's exact quantiles.
 
     `edges` are the distinct quantiles at levels i / bins; `inner_edges` drops the
     first and last, which act as -inf and +inf.
     """
-    q = exact_quantiles(baseline_long, ["feature"], "value", decile_levels(bins))
+    q = exact_quantiles(baseline_long, ["feature"], "value", decile_levels(bins), rows_bound=rows_bound)
     edges = q.groupBy("feature").agg(
         F.array_distinct(
             F.transform(
@@ -168,7 +168,7 @@ def psi_numeric(
         raise ValueError("no numeric features given")
     base_long = numeric_long(baseline, features)
     if edges is None:
-        edges = numeric_bin_edges(base_long, bins)
+        edges = numeric_bin_edges(base_long, bins, rows_bound=baseline.count())
     edges_b = F.broadcast(edges.select("feature", "inner_edges", "n_edges"))
     base_bins = base_long.join(edges_b, "feature").select("feature", assign_numeric_bin().alias("bin"))
     cur_long = numeric_long(current, features, keep=by, drop_missing=False)
@@ -259,21 +259,6 @@ def psi_global(report: DataFrame) -> DataFrame:
     )
 
 
-def _with_next(df: DataFrame, by: Sequence[str], order_col: str, cols: Sequence[str]) -> DataFrame:
-    """Adds next_<col> for each col: the value on the following row in `order_col` order.
-
-    Rows are numbered with skew-safe running totals and matched to their successor by
-    an equi-join, so no window spans a whole group.
-    """
-    by = list(by)
-    numbered, _ = running_totals(df.withColumn("_one", F.lit(1)), by, [F.col(order_col).asc()], ["_one"])
-    numbered = numbered.drop("_range_part", "_one").withColumnRenamed("cum__one", "_idx")
-    nxt = numbered.select(
-        *by, (F.col("_idx") - 1).alias("_idx"), *[F.col(c).alias(f"next_{c}") for c in cols]
-    )
-    return null_safe_join(numbered, nxt, [*by, "_idx"], "left").drop("_idx")
-
-
 def wasserstein_distance(baseline_long: DataFrame, current_long: DataFrame) -> DataFrame:
     """First Wasserstein distance per feature between two samples of (feature, value).
 
@@ -287,10 +272,11 @@ def wasserstein_distance(baseline_long: DataFrame, current_long: DataFrame) -> D
         .groupBy("feature", "value")
         .agg(F.sum("_b").alias("nb"), F.sum("_c").alias("nc"))
     )
-    cum, _ = running_totals(counts, ["feature"], [F.col("value").asc()], ["nb", "nc"])
-    cum = cum.drop("_range_part")
+    cum, _ = running_totals(counts.withColumn("_one", F.lit(1)), ["feature"], [F.col("value").asc()], ["nb", "nc", "_one"])
+    cum = cum.drop("_range_part", "_one")
     totals = counts.groupBy("feature").agg(F.sum("nb").alias("tb"), F.sum("nc").alias("tc"))
-    stepped = _with_next(cum, ["feature"], "value", ["value"]).join(F.broadcast(totals), "feature")
+    nxt = cum.select("feature", (F.col("cum__one") - 1).alias("cum__one"), F.col("value").alias("next_value"))
+    stepped = null_safe_join(cum, nxt, ["feature", "cum__one"], "left").join(F.broadcast(totals), "feature")
     gap = F.abs(F.col("cum_nb") / F.col("tb") - F.col("cum_nc") / F.col("tc"))
     w1 = stepped.groupBy("feature").agg(
         F.sum(F.when(F.col("next_value").isNotNull(), gap * (F.col("next_value") - F.col("value"))).otherwise(0.0)).alias("w1"),

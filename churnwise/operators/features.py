@@ -67,7 +67,7 @@ class _StepModel(Model, HasInputCols, _HasStats, DefaultParamsReadable, DefaultP
 
 
 def _quantile_table(df: DataFrame, cols: Sequence[str], levels: Sequence[float]) -> dict[str, list[float | None]]:
-    q = exact_quantiles(numeric_long(df, cols), ["feature"], "value", levels).collect()
+    q = exact_quantiles(numeric_long(df, cols), ["feature"], "value", levels, rows_bound=df.count()).collect()
     out: dict[str, list[float | None]] = {c: [None] * len(levels) for c in cols}
     for r in q:
         out[r["feature"]][r["level_index"]] = r["quantile"]
@@ -157,6 +157,16 @@ def _loglik(n: float, var: float | None, lam: float, s: float) -> float:
     return -n / 2.0 * math.log(var) + (lam - 1.0) * s
 
 
+def yeo_johnson_value(x: float, lam: float) -> float:
+    """The Yeo-Johnson transform of one number (inf when it overflows)."""
+    try:
+        if x >= 0:
+            return math.log1p(x) if abs(lam) < 1e-12 else ((x + 1.0) ** lam - 1.0) / lam
+        return -math.log1p(-x) if abs(lam - 2.0) < 1e-12 else -((1.0 - x) ** (2.0 - lam) - 1.0) / (2.0 - lam)
+    except OverflowError:
+        return float("inf")
+
+
 def fit_yeo_johnson(
     df: DataFrame,
     cols: Sequence[str],
@@ -168,51 +178,73 @@ def fit_yeo_johnson(
     """Maximum-likelihood lambda per column: {col: (lambda, loglik)}.
 
     The log-likelihood is L = -n/2 ln var(psi) + (lambda - 1) * sum(sign(x) ln(1 + |x|)).
-    Each round pairs every value with its column's grid of lambdas in long form and
-    takes the population variance per (column, lambda) in one aggregate pass; each
-    column's grid then narrows around its best point until the step is below `tol`. A
-    constant column gets lambda 1.
+    Work runs on each column's distinct values weighted by their counts. A first pass
+    gives n, the log sum and the mean of each column. Each round then
+    takes, for every column and every lambda of its grid, the sum and sum of squares of
+    psi(x) - psi(mean) in one aggregate pass (shifting by psi(mean) keeps the variance
+    free of cancellation); each column's grid narrows tenfold around its best point
+    until the step is below `tol`. A constant column gets lambda 1.
     """
     cols = list(cols)
-    long = numeric_long(df, cols)
-    base = long.groupBy("feature").agg(
-        F.count("value").alias("n"),
-        F.sum(F.signum("value") * F.log1p(F.abs("value"))).alias("s"),
-        F.var_pop("value").alias("v"),
+    # Every round reads the same values: keep each column's distinct values with their
+    # counts rather than recompute the chain for every row.
+    values = numeric_long(df, cols).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("w")).persist()
+    w = F.col("w")
+    first = values.groupBy("feature").agg(
+        F.sum(w).alias("n"),
+        F.sum(w * F.signum("value") * F.log1p(F.abs("value"))).alias("s"),
+        (F.sum(w * F.col("value")) / F.sum(w)).alias("mean"),
+        (F.max("value") - F.min("value")).alias("var"),
     ).collect()
-    stats = {r["feature"]: r for r in base}
-    result: dict[str, tuple[float, float]] = {}
-    active = []
-    for c in cols:
-        r = stats.get(c)
-        if r is None or r["v"] is None or r["v"] == 0:
-            result[c] = (1.0, float("nan") if r is None or r["v"] is None else float("-inf"))
-        else:
-            active.append(c)
-    grids = {c: [lower + (upper - lower) * k / (points - 1) for k in range(points)] for c in active}
+    stats = {r["feature"]: (float(r["n"]), float(r["s"] or 0.0), float(r["mean"])) for r in first}
+    constant = {r["feature"] for r in first if not (r["var"] or 0) > 0}
+    active = [c for c in cols if c in stats and c not in constant]
+    grid0 = [lower + (upper - lower) * k / (points - 1) for k in range(points)]
+    grids = {c: list(grid0) for c in active}
     step = (upper - lower) / (points - 1)
     best: dict[str, tuple[float, float]] = {}
-    values = long.where(F.col("feature").isin(active)) if active else None
     while active:
-        # The grids are a few dozen numbers per column: a literal map.
-        grid_map = F.create_map(
-            *[x for c in active for x in (F.lit(c), F.array(*[F.lit(float(v)) for v in grids[c]]))]
+        # Grids and shifts are a few dozen numbers per column: literal maps read per row,
+        # with one pair of sums per grid slot (all grids have the same length).
+        width = max(len(grids[c]) for c in active)
+        padded = {c: grids[c] + [grids[c][-1]] * (width - len(grids[c])) for c in active}
+        shifts = {}
+        for c in active:
+            row = [yeo_johnson_value(stats[c][2], lam) for lam in padded[c]]
+            shifts[c] = [v if math.isfinite(v) else 0.0 for v in row]
+        grid_map = F.create_map(*[x for c in active for x in (F.lit(c), F.array(*[F.lit(float(v)) for v in padded[c]]))])
+        shift_map = F.create_map(*[x for c in active for x in (F.lit(c), F.array(*[F.lit(float(v)) for v in shifts[c]]))])
+        rows = values.where(F.col("feature").isin(active)).select(
+            "feature", "value", "w",
+            F.element_at(grid_map, F.col("feature")).alias("_grid"),
+            F.element_at(shift_map, F.col("feature")).alias("_shift"),
         )
-        rows = values.select("feature", "value", F.explode(F.element_at(grid_map, F.col("feature"))).alias("lam"))
-        var = rows.groupBy("feature", "lam").agg(F.var_pop(yeo_johnson_expr(F.col("value"), F.col("lam"))).alias("var"))
-        for r in var.collect():
-            c, lam = r["feature"], r["lam"]
-            ll = _loglik(float(stats[c]["n"]), r["var"], lam, float(stats[c]["s"] or 0.0))
-            if c not in best or ll > best[c][1] or (ll == best[c][1] and lam < best[c][0]):
-                best[c] = (lam, ll)
+        aggs = []
+        for k in range(width):
+            d = yeo_johnson_expr(F.col("value"), F.col("_grid")[k]) - F.col("_shift")[k]
+            aggs += [F.sum(w * d).alias(f"a{k}"), F.sum(w * d * d).alias(f"b{k}")]
+        found = rows.groupBy("feature").agg(*aggs).collect()
+        for r in found:
+            c = r["feature"]
+            n, s, _ = stats[c]
+            for k, lam in enumerate(padded[c]):
+                s1, s2 = r[f"a{k}"], r[f"b{k}"]
+                var = None if s1 is None or s2 is None else max(s2 / n - (s1 / n) ** 2, 0.0)
+                ll = _loglik(n, var, lam, s)
+                if c not in best or ll > best[c][1] or (ll == best[c][1] and lam < best[c][0]):
+                    best[c] = (lam, ll)
         if step <= tol:
             break
-        new_step = step / 5.0
+        new_step = step / 10.0
         for c in active:
             centre = best[c][0]
-            grids[c] = sorted({min(upper, max(lower, centre + new_step * k)) for k in range(-5, 6)})
+            grids[c] = sorted({min(upper, max(lower, centre + new_step * k)) for k in range(-10, 11)})
         step = new_step
-    result.update(best)
+    values.unpersist()
+    result = dict(best)
+    for c in cols:
+        if c not in result:
+            result[c] = (1.0, float("nan") if c not in stats else float("-inf"))
     return result
 
 

@@ -74,7 +74,7 @@ def numeric_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.max("value").alias("max"),
         F.count_distinct("value").alias("unique"),
     )
-    q = exact_quantiles(long, ["feature"], "value", [0.5, 0.01, 0.99])
+    q = exact_quantiles(long, ["feature"], "value", [0.5, 0.01, 0.99], rows_bound=df.count())
     quant = q.groupBy("feature").agg(
         F.max(F.when(F.col("level_index") == 0, F.col("quantile"))).alias("median"),
         F.max(F.when(F.col("level_index") == 1, F.col("quantile"))).alias("p1"),
@@ -90,7 +90,7 @@ def numeric_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def iqr_fences(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """(feature, q1, q3, lower, upper): interquartile fences q1 - 1.5 IQR and q3 + 1.5 IQR."""
     long = numeric_long(df, list(columns))
-    q = exact_quantiles(long, ["feature"], "value", [0.25, 0.75])
+    q = exact_quantiles(long, ["feature"], "value", [0.25, 0.75], rows_bound=df.count())
     f = q.groupBy("feature").agg(
         F.max(F.when(F.col("level_index") == 0, F.col("quantile"))).alias("q1"),
         F.max(F.when(F.col("level_index") == 1, F.col("quantile"))).alias("q3"),
