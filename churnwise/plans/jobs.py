@@ -77,9 +77,11 @@ def _prepared_split(spark: SparkSession, data_dir: str):
 def model_selection_job(spark: SparkSession, data_dir: str, n_trials: int = 5) -> DataFrame:
     """Five seeded trials per family fitted on train and scored on validation; the winner
     is stored for the training job."""
-    roles, split = _prepared_split(spark, data_dir)
+    _, split = _prepared_split(spark, data_dir)
     train = split.where(F.col("split") == "train")
     valid = split.where(F.col("split") == "valid")
+    # Test rows must not influence any value, roles included: infer them on train.
+    roles = collect_roles(infer_roles(train.drop("split"), schema.SUBSCRIBER_COLUMNS))
     prep = fe.fit_preprocessing(train, roles.numerical, roles.categorical)
     tr, n = mo.training_frame(mo.with_label(prep.transform(train), "churn").select(mo.FEATURES, mo.LABEL))
     va, _ = mo.training_frame(mo.with_label(prep.transform(valid), "churn").select(mo.FEATURES, mo.LABEL))
