@@ -108,35 +108,41 @@ def psi_from_histograms(
     """PSI per (by..., feature) from baseline rows and a current histogram.
 
     `cur_all` has (by..., feature, bin, c_n) counts, bin NULL counting missing values.
+    Each side is aggregated once; totals come from windows over the small histograms.
     """
+    from pyspark.sql import Window
+
     by = list(by)
+    per_feature = Window.partitionBy("feature")
     base_hist = base_bins.groupBy("feature", "bin").agg(F.count(F.lit(1)).alias("b_n"))
-    base_tot = base_hist.groupBy("feature").agg(F.sum("b_n").alias("base_total"))
-    base_hist = base_hist.join(base_tot, "feature").withColumn("b_share", F.col("b_n") / F.col("base_total"))
-    # Sum of the terms of baseline bins taken as absent from the current side.
+    base_hist = base_hist.withColumn("base_total", F.sum("b_n").over(per_feature)).withColumn(
+        "b_share", F.col("b_n") / F.col("base_total")
+    )
+    # Per feature: the terms of all baseline bins taken as absent from the current side.
+    base_hist = base_hist.withColumn("base_only", F.sum(psi_term(F.col("b_share"), F.lit(0.0))).over(per_feature)).withColumn(
+        "base_bins", F.count(F.lit(1)).over(per_feature)
+    )
     base_stats = base_hist.groupBy("feature").agg(
-        F.sum(psi_term(F.col("b_share"), F.lit(0.0))).alias("base_only"),
-        F.count(F.lit(1)).alias("base_bins"),
-        F.first("base_total").alias("base_total"),
+        F.first("base_only").alias("base_only"), F.first("base_bins").alias("base_bins"), F.first("base_total").alias("base_total")
     )
-    frame = cur_all.groupBy(*by, "feature").agg(
-        F.sum(F.when(F.col("bin").isNotNull(), F.col("c_n")).otherwise(0)).alias("cur_total")
+    per_group = Window.partitionBy(*by, "feature")
+    cur = cur_all.withColumn(
+        "cur_total", F.sum(F.when(F.col("bin").isNotNull(), F.col("c_n")).otherwise(0)).over(per_group)
     )
-    cur_hist = cur_all.where(F.col("bin").isNotNull())
-    cur_hist = null_safe_join(cur_hist, frame, [*by, "feature"])
     # Baseline histograms are small (a few bins per feature): broadcast them.
-    joined = cur_hist.join(
-        F.broadcast(base_hist.select("feature", "bin", "b_share")), ["feature", "bin"], "left"
-    )
+    joined = cur.join(F.broadcast(base_hist.select("feature", "bin", "b_share")), ["feature", "bin"], "left")
     c_share = F.col("c_n") / F.col("cur_total")
-    delta = psi_term(F.coalesce("b_share", F.lit(0.0)), c_share) - F.when(
-        F.col("b_share").isNotNull(), psi_term(F.col("b_share"), F.lit(0.0))
+    listed = F.col("bin").isNotNull()
+    delta = F.when(
+        listed,
+        psi_term(F.coalesce("b_share", F.lit(0.0)), c_share)
+        - F.when(F.col("b_share").isNotNull(), psi_term(F.col("b_share"), F.lit(0.0))).otherwise(F.lit(0.0)),
     ).otherwise(F.lit(0.0))
-    per_group = joined.groupBy(*by, "feature").agg(
+    out = joined.groupBy(*by, "feature").agg(
         F.sum(delta).alias("delta"),
-        F.count_if(F.col("b_share").isNull()).alias("new_bins"),
+        F.count_if(listed & F.col("b_share").isNull()).alias("new_bins"),
+        F.first("cur_total").alias("cur_total"),
     )
-    out = null_safe_join(frame, per_group, [*by, "feature"], "left")
     out = out.join(F.broadcast(base_stats), "feature", "left")
     return out.select(
         *by,
