@@ -63,9 +63,13 @@ def upsert(
     path: str,
     keys: Sequence[str],
     prefer: Sequence[str],
+    keep_unchanged: bool = True,
 ) -> DataFrame:
     """Merge `incoming` into the table at `path`: one row per key, the row with the
-    largest `prefer` tuple wins. Applying the same rows again changes nothing."""
+    largest `prefer` tuple wins. Applying the same rows again changes nothing.
+
+    With `keep_unchanged`, a merge that changes no row writes no new version.
+    """
     current = read_current(spark, path)
     rows = incoming if current is None else current.unionByName(incoming.select(*current.columns))
     others = [c for c in rows.columns if c not in keys]
@@ -76,7 +80,12 @@ def upsert(
         merged = merged.select(*rows.columns)
     else:
         merged = rows.dropDuplicates()
-    if current is not None and merged.exceptAll(current).limit(1).count() == 0 and current.exceptAll(merged).limit(1).count() == 0:
+    if (
+        keep_unchanged
+        and current is not None
+        and merged.exceptAll(current).limit(1).count() == 0
+        and current.exceptAll(merged).limit(1).count() == 0
+    ):
         return current
     return write_version(spark, merged, path)
 

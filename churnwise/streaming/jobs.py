@@ -70,7 +70,7 @@ def _upsert_sink(spark: SparkSession, table: str, keys: Sequence[str]) -> Callab
 
     def write(batch: DataFrame, epoch: int) -> None:
         rows = batch.withColumn("_epoch", F.lit(epoch).cast("long"))
-        mt.upsert(spark, rows, table, list(keys), ["_epoch"])
+        mt.upsert(spark, rows, table, list(keys), ["_epoch"], keep_unchanged=False)
 
     return write
 
@@ -228,13 +228,13 @@ def stream_label_join(
     label_table = f"{output}/labels"
 
     def write_scores(batch: DataFrame, epoch: int) -> None:
-        mt.upsert(spark, batch.dropDuplicates(), score_table, mt.LABEL_KEYS, [])
+        mt.upsert(spark, batch.dropDuplicates(), score_table, mt.LABEL_KEYS, [], keep_unchanged=False)
 
     def write_labels(batch: DataFrame, epoch: int) -> None:
         latest = batch.groupBy("customer_id").agg(
             F.max_by(F.struct("churn", "labelled_at"), F.struct("labelled_at", "churn")).alias("_l")
         ).select("customer_id", "_l.churn", "_l.labelled_at")
-        mt.upsert(spark, latest, label_table, ["customer_id"], ["labelled_at", "churn"])
+        mt.upsert(spark, latest, label_table, ["customer_id"], ["labelled_at", "churn"], keep_unchanged=False)
 
     _run(scores.writeStream.foreachBatch(write_scores), f"{checkpoint}/scores")
     _run(outcomes.writeStream.foreachBatch(write_labels), f"{checkpoint}/outcomes")
