@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnwise.functions.columns import PSI_EPSILON, psi_term
+from churnwise.functions.columns import psi_term
 from churnwise.functions.longform import categorical_long, numeric_long
 from churnwise.functions.ordering import exact_quantiles, null_safe_join, running_totals
 

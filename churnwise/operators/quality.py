@@ -21,7 +21,7 @@ QUALITY_COLUMNS = [
 ]
 
 
-def _names(df: DataFrame, columns: Sequence[str], extra: dict | None = None) -> DataFrame:
+def _names(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """A small table of column names with their order, built from the schema."""
     rows = [(c, i, dtype_name(df, c)) for i, c in enumerate(columns)]
     return df.sparkSession.createDataFrame(rows, "feature string, _order int, dtype string")

@@ -8,7 +8,6 @@ driver.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import uuid
 
