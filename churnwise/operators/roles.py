@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from churnwise.functions.columns import is_missing
-from churnwise.functions.longform import categorical_long
+from churnwise.functions.columns import clean, is_missing, order_number
 
 NUMERICAL = "numerical"
 CATEGORICAL = "categorical"
@@ -81,7 +80,20 @@ def infer_roles(
         "n",
         F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(f"`{c}`").alias("n_missing")) for c in columns])),
     )
-    distinct = categorical_long(df, columns).groupBy("feature").agg(F.count_distinct("key").alias("n_distinct"))
+    # Distinct values compare as numbers for numeric columns and as text for text
+    # columns; no value is formatted.
+    items = F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("feature"),
+                order_number(df, c).alias("num"),
+                (clean(df, c) if not isinstance(df.schema[c].dataType, T.NumericType) else F.lit(None)).cast("string").alias("txt"),
+            )
+            for c in columns
+        ]
+    )
+    values = df.select(F.inline(items)).where(F.col("num").isNotNull() | F.col("txt").isNotNull())
+    distinct = values.distinct().groupBy("feature").agg(F.count(F.lit(1)).alias("n_distinct"))
     kinds = spark.createDataFrame(
         [
             (
