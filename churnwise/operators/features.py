@@ -441,7 +441,7 @@ class FeatureVector(Model, HasInputCols, HasOutputCol, DefaultParamsReadable, De
         return df.withColumn(self.getOutputCol(), array_to_vector(values))
 
 
-def preprocessing_pipeline(numerical: Sequence[str], categorical: Sequence[str], encoding: str = "one_hot") -> Pipeline:
+def preparation_stages(numerical: Sequence[str], categorical: Sequence[str], encoding: str = "one_hot") -> Pipeline:
     """Unfitted pipeline: numeric chain, categorical chain, then a feature vector.
 
     The assembler's input list depends on the fitted categories, so it is added by
@@ -468,7 +468,7 @@ def fit_preprocessing(df: DataFrame, numerical: Sequence[str], categorical: Sequ
     `encoding` 'one_hot' gives one indicator per category; 'index' one category index
     per column.
     """
-    fitted = preprocessing_pipeline(numerical, categorical, encoding).fit(df)
+    fitted = preparation_stages(numerical, categorical, encoding).fit(df)
     names = output_columns(fitted)
     assembler = FeatureVector(inputCols=[n for _, n, _, k in names if k == "numeric"], outputCol=output_col)
     return PipelineModel(stages=list(fitted.stages) + [assembler])
