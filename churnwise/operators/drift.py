@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnwise.functions.columns import PSI_EPSILON as PSI_FLOOR
 from churnwise.functions.columns import psi_term
 from churnwise.functions.longform import categorical_long, numeric_long
 from churnwise.functions.ordering import exact_quantiles, null_safe_join, running_totals
@@ -115,6 +116,10 @@ def psi_from_histograms(
     by = list(by)
     per_feature = Window.partitionBy("feature")
     base_hist = base_bins.groupBy("feature", "bin").agg(F.count(F.lit(1)).alias("b_n"))
+    local = _local_baseline(base_hist)
+    if local is not None:
+        base_hist, base_stats = local
+        return _psi_against(base_hist, base_stats, cur_all, by)
     base_hist = base_hist.withColumn("base_total", F.sum("b_n").over(per_feature)).withColumn(
         "b_share", F.col("b_n") / F.col("base_total")
     )
@@ -125,6 +130,50 @@ def psi_from_histograms(
     base_stats = base_hist.groupBy("feature").agg(
         F.first("base_only").alias("base_only"), F.first("base_bins").alias("base_bins"), F.first("base_total").alias("base_total")
     )
+    return _psi_against(base_hist, base_stats, cur_all, by)
+
+
+# Largest baseline histogram (rows of feature and bin) taken to the driver and broadcast
+# as a local table; the role rules keep it to a few bins per feature.
+LOCAL_HISTOGRAM_LIMIT = 100_000
+
+
+def _local_baseline(base_hist: DataFrame):
+    """The baseline histogram and per-feature stats as small local tables, computed once;
+    None when the histogram is larger than LOCAL_HISTOGRAM_LIMIT rows."""
+    import math
+
+    rows = base_hist.limit(LOCAL_HISTOGRAM_LIMIT + 1).collect()
+    if len(rows) > LOCAL_HISTOGRAM_LIMIT:
+        return None
+    spark = base_hist.sparkSession
+    totals: dict = {}
+    for r in rows:
+        totals[r["feature"]] = totals.get(r["feature"], 0) + r["b_n"]
+    hist_rows = []
+    stats: dict = {}
+    for r in rows:
+        f = r["feature"]
+        share = r["b_n"] / totals[f]
+        hist_rows.append((f, r["bin"], share))
+        only = (PSI_FLOOR - share) * math.log(PSI_FLOOR / share)
+        acc = stats.setdefault(f, [0.0, 0, totals[f]])
+        acc[0] += only
+        acc[1] += 1
+    bin_type = base_hist.schema["bin"].dataType.simpleString()
+    hist = spark.createDataFrame(hist_rows, f"feature string, bin {bin_type}, b_share double")
+    base_stats = spark.createDataFrame(
+        [(f, v[0], v[1], v[2]) for f, v in stats.items()],
+        "feature string, base_only double, base_bins long, base_total long",
+    )
+    return hist, base_stats
+
+
+def _psi_against(base_hist: DataFrame, base_stats: DataFrame, cur_all: DataFrame, by: list) -> DataFrame:
+    """PSI of current histograms against baseline shares (feature, bin, b_share) and
+    per-feature stats (feature, base_only, base_bins, base_total)."""
+    from pyspark.sql import Window
+
     per_group = Window.partitionBy(*by, "feature")
     cur = cur_all.withColumn(
         "cur_total", F.sum(F.when(F.col("bin").isNotNull(), F.col("c_n")).otherwise(0)).over(per_group)
@@ -175,7 +224,10 @@ def psi_numeric(
     base_long = numeric_long(baseline, features)
     if edges is None:
         edges = numeric_bin_edges(base_long, bins, rows_bound=baseline.count())
-    edges_b = F.broadcast(edges.select("feature", "inner_edges", "n_edges"))
+    # At most bins + 1 edges per feature: computed once, then broadcast as a local table.
+    edge_rows = [(r["feature"], r["inner_edges"], r["n_edges"]) for r in edges.select("feature", "inner_edges", "n_edges").collect()]
+    edges = baseline.sparkSession.createDataFrame(edge_rows, "feature string, inner_edges array<double>, n_edges int")
+    edges_b = F.broadcast(edges)
     base_bins = base_long.join(edges_b, "feature").select("feature", assign_numeric_bin().alias("bin"))
     cur_long = numeric_long(current, features, keep=by, drop_missing=False)
     cur_bins = cur_long.join(edges_b, "feature", "left").select(
