@@ -46,3 +46,33 @@ def test_approx_quantiles_within_rank_tolerance(spark, data_root):
             target = q * (m - 1)
             # The value's ranks must reach within 0.001 * m of the target rank.
             assert lo - 0.001 * m <= target + 1e-9 and hi + 0.001 * m >= target - 1e-9, (col, name)
+
+
+def test_approx_segments_cover_every_row(spark, data_root):
+    data = os.path.join(data_root, "sf0.01")
+    n = {r["run_id"]: r["n"] for r in er.evaluate_by_run(spark, data).collect()}
+    segs = er.approx_segment_by_score_by_run(spark, data).collect()
+    for run, total in n.items():
+        mine = [r for r in segs if r["run_id"] == run]
+        assert sum(r["count"] for r in mine) == total
+        rate = sum(r["actual_rate"] * r["count"] for r in mine) / total
+        for r in mine:
+            assert abs(r["lift"] - r["actual_rate"] / rate) < 1e-9
+
+
+def test_approx_psi_edges_within_rank_tolerance(spark, data_root):
+    from churnwise.plans import drift_reports as dr
+
+    data = os.path.join(data_root, "sf0.01")
+    pdf = pq.read_table(os.path.join(data, "subscribers.parquet")).to_pandas()
+    for r in dr.approx_psi_table(spark, data).collect():
+        if r["role"] != "numerical":
+            assert r["edges"] == []
+            continue
+        x = np.sort(pdf[r["feature"]].astype(float).dropna().values)
+        x = x[~np.isnan(x)]
+        m = len(x)
+        targets = [(i / 10) * (m - 1) for i in range(1, 10)]
+        for e in r["edges"]:
+            lo, hi = np.searchsorted(x, e, "left"), np.searchsorted(x, e, "right") - 1
+            assert any(lo - 0.001 * m <= t + 1e-9 and hi + 0.001 * m >= t - 1e-9 for t in targets), (r["feature"], e)
