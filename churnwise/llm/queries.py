@@ -5,12 +5,36 @@ Each function takes (spark, folder) and returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from churnwise.llm import line_dedup
+from churnwise.llm import line_dedup, quality
 from churnwise.sources.tables import read_table
 
 
+def _fold(folds: int) -> Column:
+    """A document's fold, from the checksum of its id as text."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def quality_model(spark: SparkSession, folder: str) -> quality.CompressionClassifier:
+    """The quality classifier, fitted on the labels outside the held-out fold 1 of 3."""
+    labels = read_table(spark, folder, "labels").where(_fold(3) != 1)
+    return quality.fit(*quality.training_texts(read_table(spark, folder, "documents"), labels))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, and whether it was held out of the fit."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    scored = quality.with_quality_score(docs, quality_model(spark, folder), "score")
+    return scored.select(
+        "doc_id",
+        (_fold(3) == 1).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines each document loses because an earlier document holds them."""
     return line_dedup.line_report(read_table(spark, folder, "documents"))
