@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.llm import line_dedup, quality
+from churnwise.llm import line_dedup, quality, simhash
 from churnwise.sources.tables import read_table
 
 
@@ -38,3 +38,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines each document loses because an earlier document holds them."""
     return line_dedup.line_report(read_table(spark, folder, "documents"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document."""
+    return simhash.near_duplicate_groups(read_table(spark, folder, "documents"), shingle_words=3, max_distance=2)
