@@ -5,10 +5,12 @@ Each function takes (spark, folder) and returns a DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.llm import line_dedup, quality, simhash
+from churnwise.llm import line_dedup, packing, quality, simhash
 from churnwise.sources.tables import read_table
 
 
@@ -43,3 +45,8 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicate_groups(read_table(spark, folder, "documents"), shingle_words=3, max_distance=2)
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents as pieces of 1024-token sequences; vocabularies are in $TOKENIZER_DIR by default."""
+    return packing.pack(read_table(spark, folder, "documents"), tokenizer_dir or os.environ["TOKENIZER_DIR"])
