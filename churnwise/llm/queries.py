@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.llm import line_dedup, packing, quality, simhash
+from churnwise.llm import decontamination, line_dedup, packing, quality, simhash
 from churnwise.sources.tables import read_table
 
 
@@ -50,3 +50,8 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """All documents as pieces of 1024-token sequences; vocabularies are in $TOKENIZER_DIR by default."""
     return packing.pack(read_table(spark, folder, "documents"), tokenizer_dir or os.environ["TOKENIZER_DIR"])
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold benchmark items, word for word or with changed parameters."""
+    return decontamination.benchmark_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
