@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.llm import decontamination, line_dedup, packing, quality, simhash
+from churnwise.llm import decontamination, html_text, line_dedup, packing, quality, simhash
 from churnwise.sources.tables import read_table
 
 
@@ -55,3 +55,9 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold benchmark items, word for word or with changed parameters."""
     return decontamination.benchmark_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = html_text.with_main_text(read_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
