@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.llm import decontamination, html_text, line_dedup, packing, quality, simhash
+from churnwise.llm import decontamination, html_text, language, line_dedup, packing, quality, simhash
 from churnwise.sources.tables import read_table
 
 
@@ -61,3 +61,11 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     pages = html_text.with_main_text(read_table(spark, folder, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document; profiles are learned outside the held-out fold 0 of 5."""
+    docs = read_table(spark, folder, "documents")
+    profiles = language.learn_profiles(docs.where(_fold(5) != 0).select("text", "lang"))
+    found = language.with_language(docs.select("doc_id", "text"), profiles, "found")
+    return found.select("doc_id", (_fold(5) == 0).alias("held_out"), F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
