@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.llm import decontamination, html_text, language, line_dedup, packing, quality, simhash
+from churnwise.llm import decontamination, html_text, language, line_dedup, packing, quality, simhash, vector_search
 from churnwise.sources.tables import read_table
 
 
@@ -69,3 +69,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     profiles = language.learn_profiles(docs.where(_fold(5) != 0).select("text", "lang"))
     found = language.with_language(docs.select("doc_id", "text"), profiles, "found")
     return found.select("doc_id", (_fold(5) == 0).alias("held_out"), F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten highest inner products of every hundredth embedding with all others."""
+    vectors = read_table(spark, folder, "embeddings")
+    return vector_search.top_k(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10, scale=1024)
