@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.llm import decontamination, html_text, language, line_dedup, packing, quality, simhash, vector_search
+from churnwise.llm import decontamination, html_text, language, line_dedup, packing, quality, repeated_spans, simhash, vector_search
 from churnwise.sources.tables import read_table
 
 
@@ -75,3 +75,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten highest inner products of every hundredth embedding with all others."""
     vectors = read_table(spark, folder, "embeddings")
     return vector_search.top_k(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10, scale=1024)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes each document loses because they lie in a 400-byte string that occurs again."""
+    return repeated_spans.repetition_report(read_table(spark, folder, "documents"), length=400)
