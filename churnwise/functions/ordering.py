@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnwise.session import checkpointed
+
 PART = "_range_part"
 
 
@@ -77,7 +79,7 @@ def running_totals(
     # Range bounds are sampled from the input, whose row order after a shuffle is not
     # fixed; both uses of `local` below must see the same assignment of rows to ranges,
     # also after an executor is lost, so it is written once to the checkpoint folder.
-    local = local.checkpoint(eager=True)
+    local = checkpointed(local)
     totals = local.groupBy(PART, *by).agg(*[F.sum(s).alias(f"tot_{s}") for s in sums])
     wo = (Window.partitionBy(*by) if by else Window).orderBy(PART).rowsBetween(
         Window.unboundedPreceding, -1

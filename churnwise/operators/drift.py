@@ -23,6 +23,7 @@ from churnwise.functions.columns import PSI_EPSILON as PSI_FLOOR
 from churnwise.functions.columns import psi_term
 from churnwise.functions.longform import categorical_long, numeric_long
 from churnwise.functions.ordering import exact_quantiles, null_safe_join, running_totals
+from churnwise.session import checkpointed
 
 
 def decile_levels(bins: int = 10) -> list[float]:
@@ -88,6 +89,7 @@ def psi_from_bins(
     base_bins: DataFrame,
     cur_bins: DataFrame,
     by: Sequence[str],
+    features: Sequence[str] = (),
 ) -> DataFrame:
     """PSI per (by..., feature) from binned long rows.
 
@@ -98,6 +100,11 @@ def psi_from_bins(
     """
     by = list(by)
     cur_all = cur_bins.groupBy(*by, "feature", "bin").agg(F.count(F.lit(1)).alias("c_n"))
+    if not by:
+        # Every feature has a row even when the current side has no rows at all.
+        names = cur_bins.sparkSession.createDataFrame([(f,) for f in features], "feature string")
+        none = names.select("feature", F.lit(None).cast(cur_all.schema["bin"].dataType).alias("bin"), F.lit(0).cast("long").alias("c_n"))
+        cur_all = cur_all.unionByName(none)
     return psi_from_histograms(base_bins, cur_all, by)
 
 
@@ -115,11 +122,7 @@ def psi_from_histograms(
 
     by = list(by)
     per_feature = Window.partitionBy("feature")
-    base_hist = base_bins.groupBy("feature", "bin").agg(F.count(F.lit(1)).alias("b_n"))
-    local = _local_baseline(base_hist)
-    if local is not None:
-        base_hist, base_stats = local
-        return _psi_against(base_hist, base_stats, cur_all, by)
+    base_hist = checkpointed(base_bins.groupBy("feature", "bin").agg(F.count(F.lit(1)).alias("b_n")))
     base_hist = base_hist.withColumn("base_total", F.sum("b_n").over(per_feature)).withColumn(
         "b_share", F.col("b_n") / F.col("base_total")
     )
@@ -133,42 +136,6 @@ def psi_from_histograms(
     return _psi_against(base_hist, base_stats, cur_all, by)
 
 
-# Largest baseline histogram (rows of feature and bin) taken to the driver and broadcast
-# as a local table; the role rules keep it to a few bins per feature.
-LOCAL_HISTOGRAM_LIMIT = 100_000
-
-
-def _local_baseline(base_hist: DataFrame):
-    """The baseline histogram and per-feature stats as small local tables, computed once;
-    None when the histogram is larger than LOCAL_HISTOGRAM_LIMIT rows."""
-    import math
-
-    rows = base_hist.limit(LOCAL_HISTOGRAM_LIMIT + 1).collect()
-    if len(rows) > LOCAL_HISTOGRAM_LIMIT:
-        return None
-    spark = base_hist.sparkSession
-    totals: dict = {}
-    for r in rows:
-        totals[r["feature"]] = totals.get(r["feature"], 0) + r["b_n"]
-    hist_rows = []
-    stats: dict = {}
-    for r in rows:
-        f = r["feature"]
-        share = r["b_n"] / totals[f]
-        hist_rows.append((f, r["bin"], share))
-        only = (PSI_FLOOR - share) * math.log(PSI_FLOOR / share)
-        acc = stats.setdefault(f, [0.0, 0, totals[f]])
-        acc[0] += only
-        acc[1] += 1
-    bin_type = base_hist.schema["bin"].dataType.simpleString()
-    hist = spark.createDataFrame(hist_rows, f"feature string, bin {bin_type}, b_share double")
-    base_stats = spark.createDataFrame(
-        [(f, v[0], v[1], v[2]) for f, v in stats.items()],
-        "feature string, base_only double, base_bins long, base_total long",
-    )
-    return hist, base_stats
-
-
 def _psi_against(base_hist: DataFrame, base_stats: DataFrame, cur_all: DataFrame, by: list) -> DataFrame:
     """PSI of current histograms against baseline shares (feature, bin, b_share) and
     per-feature stats (feature, base_only, base_bins, base_total)."""
@@ -178,8 +145,7 @@ def _psi_against(base_hist: DataFrame, base_stats: DataFrame, cur_all: DataFrame
     cur = cur_all.withColumn(
         "cur_total", F.sum(F.when(F.col("bin").isNotNull(), F.col("c_n")).otherwise(0)).over(per_group)
     )
-    # Baseline histograms are small (a few bins per feature): broadcast them.
-    joined = cur.join(F.broadcast(base_hist.select("feature", "bin", "b_share")), ["feature", "bin"], "left")
+    joined = cur.join(base_hist.select("feature", "bin", "b_share"), ["feature", "bin"], "left")
     c_share = F.col("c_n") / F.col("cur_total")
     listed = F.col("bin").isNotNull()
     delta = F.when(
@@ -192,7 +158,7 @@ def _psi_against(base_hist: DataFrame, base_stats: DataFrame, cur_all: DataFrame
         F.count_if(listed & F.col("b_share").isNull()).alias("new_bins"),
         F.first("cur_total").alias("cur_total"),
     )
-    out = out.join(F.broadcast(base_stats), "feature", "left")
+    out = out.join(base_stats, "feature", "left")
     return out.select(
         *by,
         "feature",
@@ -238,10 +204,9 @@ def psi_numeric(
             F.when(F.col("inner_edges").isNotNull(), assign_numeric_bin()).otherwise(F.lit(0)),
         ).alias("bin"),
     )
-    raw = psi_from_bins(base_bins, cur_bins, by).join(edges_b, "feature", "left")
-    valid = (
-        (F.coalesce("n_edges", F.lit(0)) > 2) & (F.col("base_total") > 0) & (F.col("cur_total") > 0)
-    )
+    raw = psi_from_bins(base_bins, cur_bins, by, features).join(edges_b, "feature", "left")
+    present = F.coalesce((F.col("base_total") > 0) & (F.col("cur_total") > 0), F.lit(False))
+    valid = (F.coalesce("n_edges", F.lit(0)) > 2) & present
     return raw.select(
         *by,
         "feature",
@@ -269,7 +234,7 @@ def psi_categorical(
     cur_bins = categorical_long(current, features, keep=by, drop_missing=False).select(
         *by, "feature", F.col("key").alias("bin")
     )
-    raw = psi_from_bins(base_bins, cur_bins, by)
+    raw = psi_from_bins(base_bins, cur_bins, by, features)
     return raw.select(*by, "feature", "psi", F.col("union_bins").alias("n_bins"))
 
 
@@ -335,12 +300,13 @@ def wasserstein_distance(baseline_long: DataFrame, current_long: DataFrame) -> D
     totals = counts.groupBy("feature").agg(F.sum("nb").alias("tb"), F.sum("nc").alias("tc"))
     nxt = cum.select("feature", (F.col("cum__one") - 1).alias("cum__one"), F.col("value").alias("next_value"))
     stepped = null_safe_join(cum, nxt, ["feature", "cum__one"], "left").join(F.broadcast(totals), "feature")
-    gap = F.abs(F.col("cum_nb") / F.col("tb") - F.col("cum_nc") / F.col("tc"))
+    # A side without values has no distribution: the distance is then NULL.
+    gap = F.abs(F.try_divide("cum_nb", "tb") - F.try_divide("cum_nc", "tc"))
     w1 = stepped.groupBy("feature").agg(
-        F.sum(F.when(F.col("next_value").isNotNull(), gap * (F.col("next_value") - F.col("value"))).otherwise(0.0)).alias("w1"),
+        F.sum(F.when(F.col("next_value").isNotNull(), gap * (F.col("next_value") - F.col("value"))).otherwise(0.0)).alias("_sum"),
         F.first("tb").alias("tb"),
         F.first("tc").alias("tc"),
-    )
+    ).withColumn("w1", F.when((F.col("tb") > 0) & (F.col("tc") > 0), F.col("_sum"))).drop("_sum")
     std = baseline_long.groupBy("feature").agg(F.stddev_pop("value").alias("base_std"))
     return w1.join(std, "feature", "left")
 
@@ -358,8 +324,8 @@ def jensen_shannon_distance(baseline_cat: DataFrame, current_cat: DataFrame) ->
     )
     totals = hist.groupBy("feature").agg(F.sum("nb").alias("tb"), F.sum("nc").alias("tc"))
     h = hist.join(F.broadcast(totals), "feature")
-    p = F.col("nb") / F.col("tb")
-    q = F.col("nc") / F.col("tc")
+    p = F.try_divide("nb", "tb")
+    q = F.try_divide("nc", "tc")
     m = (p + q) / 2
 
     def kl_term(a):
@@ -395,7 +361,7 @@ def drift_tests(
     if numerical:
         w = wasserstein_distance(numeric_long(baseline, numerical), numeric_long(current, numerical))
         dist = (
-            F.when(F.col("base_std") > 0, F.col("w1") / F.col("base_std"))
+            F.when(F.col("base_std") > 0, F.try_divide("w1", "base_std"))
             .when((F.col("base_std") == 0) & (F.col("w1") == 0), F.lit(0.0))
         )
         parts.append(w.select("feature", F.lit("wasserstein").alias("method"), dist.alias("distance")))

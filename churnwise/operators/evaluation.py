@@ -38,6 +38,22 @@ def current_labels(outcomes: DataFrame, customer: str = "customer_id") -> DataFr
     )
 
 
+# A customer's scores are joined in so many parts.
+CUSTOMER_PARTS = 16
+
+
+def join_by_customer(scores: DataFrame, customers: DataFrame, how: str = "inner") -> DataFrame:
+    """`scores` joined to the one row that `customers` has for each customer.
+
+    Each customer's scores are dealt over CUSTOMER_PARTS keys and the customer's row is
+    repeated for each, so that an account with a large share of all scores is spread over
+    many tasks, whatever else is planned around the join.
+    """
+    part = F.pmod(F.xxhash64("run_id", "scored_at", "proba_churn"), F.lit(CUSTOMER_PARTS)).cast("int")
+    repeated = customers.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(CUSTOMER_PARTS - 1))))
+    return scores.withColumn("_part", part).join(repeated, ["customer_id", "_part"], how).drop("_part")
+
+
 def kept_scores(scored: DataFrame, runs: DataFrame) -> DataFrame:
     """Scores of succeeded runs with a probability, exact repeated rows counted once."""
     ok = runs.where(F.col("status") == "succeeded").select("run_id")
@@ -59,10 +75,9 @@ def labelled_scores(
 
     Returns run_id, customer_id, proba_churn, prediction, scored_at, churn, labelled_at,
     `p` (= proba_churn), `y` (= churn) and any `run_columns` of the run (model_version,
-    batch_id, finished_at, ...). A customer with a large share of the rows skews the label
-    join; adaptive execution splits that partition.
+    batch_id, finished_at, ...).
     """
-    out = kept_scores(scored, runs).join(current_labels(outcomes), "customer_id")
+    out = join_by_customer(kept_scores(scored, runs), current_labels(outcomes))
     if run_columns:
         out = out.join(runs.select("run_id", *run_columns), "run_id")
     return out.withColumn(P_COL, F.col("proba_churn")).withColumn(Y_COL, F.col("churn"))

@@ -139,7 +139,7 @@ def validation_counts(flagged: DataFrame, by: str = "batch_id") -> DataFrame:
 
 def labelled_score_rows(scored: DataFrame, runs: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Kept scores with their customer's current label and its time."""
-    lab = ev.kept_scores(scored, runs).join(ev.current_labels(outcomes), "customer_id")
+    lab = ev.join_by_customer(ev.kept_scores(scored, runs), ev.current_labels(outcomes))
     return lab.select("run_id", "customer_id", "proba_churn", "scored_at", "churn", "labelled_at")
 
 
@@ -178,7 +178,7 @@ def run_log(runs: DataFrame, scored: DataFrame, outcomes: DataFrame, threshold:
     """
     distinct = scored.select(*SCORE_COLUMNS).dropDuplicates()
     labels = ev.current_labels(outcomes)
-    per = distinct.join(labels, "customer_id", "left").groupBy("run_id").agg(
+    per = ev.join_by_customer(distinct, labels, "left").groupBy("run_id").agg(
         F.count(F.lit(1)).alias("rows_processed"),
         F.count_if(F.col("proba_churn").isNotNull() & F.col("churn").isNotNull()).alias("labelled_rows"),
         F.count_if(
@@ -200,23 +200,21 @@ def run_log(runs: DataFrame, scored: DataFrame, outcomes: DataFrame, threshold:
     )
 
 
-def append_new(spark: SparkSession, rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
-    """Append rows whose keys the history at `path` lacks; return the whole history.
+def put_rows(spark: SparkSession, rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
+    """Put `rows` into the history at `path` in place of all its rows with the same keys.
 
-    Nothing is written when there is nothing new, so a rerun adds no rows.
+    Returns the whole history. Rows of other keys stay. A rerun with equal rows, or with
+    none, writes nothing.
     """
-    from churnwise.sources.baseline import committed
-
-    if committed(spark, path):
-        existing = spark.read.parquet(path)
-        new = rows.join(existing.select(*keys), list(keys), "left_anti")
-    else:
-        new = rows
-    if new.limit(1).count() > 0:
-        new.write.mode("append").parquet(path)
-    if committed(spark, path):
-        return spark.read.parquet(path)
-    return rows.limit(0)
+    current = read_current(spark, path)
+    if current is None:
+        return write_version(spark, rows, path) if rows.limit(1).count() else rows
+    rows = rows.select(*current.columns)
+    replaced = current.join(rows.select(*keys).distinct(), list(keys), "left_semi").select(*current.columns)
+    if rows.exceptAll(replaced).limit(1).count() == 0 and replaced.exceptAll(rows).limit(1).count() == 0:
+        return current
+    others = current.join(rows.select(*keys).distinct(), list(keys), "left_anti").select(*current.columns)
+    return write_version(spark, others.unionByName(rows), path)
 
 
 def segment_metric_rows(segments: DataFrame, by: str = "run_id") -> DataFrame:

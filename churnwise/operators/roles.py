@@ -54,6 +54,11 @@ class Roles:
         )
 
 
+def _whole(df: DataFrame, column: str) -> bool:
+    """Whether a column holds whole numbers, which doubles would merge from 2^53 on."""
+    return isinstance(df.schema[column].dataType, T.IntegralType)
+
+
 def infer_roles(
     df: DataFrame,
     columns: Sequence[str] | None = None,
@@ -86,13 +91,14 @@ def infer_roles(
         *[
             F.struct(
                 F.lit(c).alias("feature"),
-                order_number(df, c).alias("num"),
+                F.when(F.lit(not _whole(df, c)), order_number(df, c)).alias("num"),
+                F.col(f"`{c}`").cast("decimal(38,0)").alias("whole") if _whole(df, c) else F.lit(None).cast("decimal(38,0)").alias("whole"),
                 (clean(df, c) if not isinstance(df.schema[c].dataType, T.NumericType) else F.lit(None)).cast("string").alias("txt"),
             )
             for c in columns
         ]
     )
-    values = df.select(F.inline(items)).where(F.col("num").isNotNull() | F.col("txt").isNotNull())
+    values = df.select(F.inline(items)).where(F.col("num").isNotNull() | F.col("whole").isNotNull() | F.col("txt").isNotNull())
     distinct = values.distinct().groupBy("feature").agg(F.count(F.lit(1)).alias("n_distinct"))
     kinds = spark.createDataFrame(
         [

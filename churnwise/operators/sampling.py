@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from churnwise.functions.columns import row_hash
 from churnwise.functions.ordering import null_safe_join, running_totals
+from churnwise.session import checkpointed
 
 HASH_COL = "_u"
 RANK_COL = "_rank"
@@ -41,7 +42,7 @@ def rank_rows(df: DataFrame, by: Sequence[str], keys: Sequence[str]) -> DataFram
     # Partition and row ids must be the same in every branch below and after any
     # recomputation, so they are fixed by a reliable checkpoint.
     rows = df.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
-    rows = rows.checkpoint(eager=True)
+    rows = checkpointed(rows)
     per_part = rows.groupBy(*by, *keys, "_pid").agg(F.count(F.lit(1)).alias("_c"))
     per_key = per_part.groupBy(*by, *keys).agg(F.sum("_c").alias("_kc"))
     cum, _ = running_totals(per_key, by, [F.col(k).asc() for k in keys], ["_kc"])

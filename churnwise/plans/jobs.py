@@ -24,7 +24,7 @@ from churnwise.operators import models as mo
 from churnwise.operators import quality as q
 from churnwise.operators import sampling, tuning
 from churnwise.operators.roles import collect_roles, infer_roles
-from churnwise.session import output_folder, source_key
+from churnwise.session import baseline_folder, output_folder, source_key
 from churnwise.sources.baseline import baseline_snapshot, committed
 from churnwise.sources.tables import churn_outcomes, read_table, scored_rows, scoring_runs
 from churnwise.sources.writers import materialize, write_report
@@ -48,7 +48,7 @@ def quality_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
     quality, comparison and drift-verdict reports, and a trial preparation fit."""
     subs = read_table(spark, data_dir, "subscribers")
     cur = read_table(spark, data_dir, "incoming_batches")
-    base = baseline_snapshot(spark, subs, _folder(spark, data_dir, "baseline"), 0.2, SEED)
+    base = baseline_snapshot(spark, subs, baseline_folder(spark, data_dir), 0.2, SEED)
     roles = collect_roles(infer_roles(base, schema.SUBSCRIBER_COLUMNS))
     run = _folder(spark, data_dir, "quality_drift", _run_id())
     report = materialize(
@@ -191,9 +191,11 @@ def scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
         .partitionBy("run_id")
         .parquet(f"{root}/scored")
     )
-    written = spark.read.parquet(f"{root}/scored")
+    # Runs of an earlier model are kept in the same folder; only this call's runs are read.
+    own = batches.select("batch_id").distinct().select(run_of.alias("run_id"))
+    written = spark.read.parquet(f"{root}/scored").join(own, "run_id", "left_semi")
     finished = spark.sql("SELECT localtimestamp() AS t").first()["t"]
-    base = baseline_snapshot(spark, read_table(spark, data_dir, "subscribers"), _folder(spark, data_dir, "baseline"), 0.2, SEED)
+    base = baseline_snapshot(spark, read_table(spark, data_dir, "subscribers"), baseline_folder(spark, data_dir), 0.2, SEED)
     per_batch = drift.psi_report(base, batches, model.numerical, model.categorical, by=["batch_id"])
     batch_psi = per_batch.groupBy("batch_id").agg(F.avg("psi").alias("psi_global"))
     labelled = written.where(F.col("churn").isNotNull()).withColumn(ev.P_COL, F.col("proba_churn")).withColumn(
@@ -219,7 +221,7 @@ def scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("labelled_rows") > 0, F.lit(1.0) - F.col("accuracy")).alias("error_rate"),
         F.to_json(F.struct(F.lit(tag).alias("model"), F.col("psi_global"), F.col("retrain"))).alias("notes"),
     )
-    mt.append_new(spark, log, f"{root}/run_log", ["run_id"])
+    mt.put_rows(spark, log, f"{root}/run_log", ["run_id"])
     return written.select(*batches.columns, "proba_churn", "prediction")
 
 
@@ -256,5 +258,5 @@ def monitoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     write_report(ev.pr_curve(run, by), f"{folder}/pr")
     write_report(ev.calibration_curve(run, by), f"{folder}/calibration")
     write_report(ev.cumulative_gains(run, by), f"{folder}/gains")
-    mt.append_new(spark, seg_rows, f"{root}/segment_history", ["run_id", "segment", "metric"])
+    mt.put_rows(spark, seg_rows, f"{root}/segment_history", ["run_id"])
     return out

@@ -13,7 +13,7 @@ from churnwise import schema
 from churnwise.operators import evaluation as ev
 from churnwise.operators import maintenance as mt
 from churnwise.operators import sampling
-from churnwise.session import output_folder, source_key
+from churnwise.session import baseline_folder, output_folder, source_key
 from churnwise.sources import batch_files
 from churnwise.sources.baseline import baseline_snapshot as stored_baseline
 from churnwise.sources.readers import batch_or_fallback
@@ -83,7 +83,7 @@ def read_batch(spark: SparkSession, data_dir: str, batch_id: str | None = None)
 
 def baseline_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored 20% drift baseline, sampled and written on first use."""
-    return stored_baseline(spark, _subscribers(spark, data_dir), _state(spark, data_dir, "baseline"), 0.2, SEED)
+    return stored_baseline(spark, _subscribers(spark, data_dir), baseline_folder(spark, data_dir), 0.2, SEED)
 
 
 # --- raw files --------------------------------------------------------------------
@@ -130,13 +130,16 @@ def write_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = scored_rows(spark, data_dir).join(ok, "run_id", "left_semi").select(*mt.SCORE_COLUMNS).dropDuplicates()
     root = _state(spark, data_dir, "predictions")
     (
-        rows.write.mode("overwrite")
+        # The folders are named by a copy of run_id, so that the files keep the column.
+        rows.withColumn("run", F.col("run_id"))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("header", True)
-        .partitionBy("run_id")
+        .partitionBy("run")
         .csv(root)
     )
-    written = spark.read.option("header", True).csv(root)
+    columns = "run_id string, customer_id long, proba_churn double, prediction int, scored_at timestamp_ntz"
+    written = spark.read.schema(columns).option("header", True).csv(root)
     return written.join(ok, "run_id", "left_semi").groupBy("run_id").agg(F.count(F.lit(1)).alias("rows_written"))
 
 
@@ -175,17 +178,19 @@ def latest_customer_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scoring_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One summary row per scoring run, appended once to the run history."""
-    log = mt.run_log(scoring_runs(spark, data_dir), scored_rows(spark, data_dir), churn_outcomes(spark, data_dir))
-    history = mt.append_new(spark, log, _state(spark, data_dir, "run_history"), ["run_id"])
-    return history.select(
+    """One summary row per scoring run; the run history keeps each run's latest row."""
+    runs = scoring_runs(spark, data_dir)
+    log = mt.run_log(runs, scored_rows(spark, data_dir), churn_outcomes(spark, data_dir))
+    history = mt.put_rows(spark, log, _state(spark, data_dir, "run_history"), ["run_id"])
+    return history.join(runs.select("run_id"), "run_id", "left_semi").select(
         "run_id", "batch_id", "model_version", "status", "started_at", "finished_at", "latency_ms",
         "rows_processed", "labelled_rows", "error_rate",
     )
 
 
 def segment_metrics_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score-decile segment metrics of every labelled run as long rows, appended to history."""
+    """Score-decile segment metrics of every labelled run as long rows; the history keeps each run's latest set."""
     lab = ev.labelled_scores(scored_rows(spark, data_dir), scoring_runs(spark, data_dir), churn_outcomes(spark, data_dir))
     rows = mt.segment_metric_rows(ev.segment_by_score(lab, ["run_id"]))
-    return mt.append_new(spark, rows, _state(spark, data_dir, "segment_history"), ["run_id", "segment", "metric"])
+    history = mt.put_rows(spark, rows, _state(spark, data_dir, "segment_history"), ["run_id"])
+    return history.join(lab.select("run_id").distinct(), "run_id", "left_semi").select("run_id", "segment", "metric", "value")

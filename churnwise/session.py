@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit these jobs on a cluster: adaptive execution re-plans joins and
 # partition counts from runtime sizes and splits skewed join partitions.
@@ -34,35 +34,41 @@ def build_session(master: str | None = None, app_name: str = "churnwise", **conf
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session.
+    """The shared folder of the session: the same one in every session with the same settings.
 
-    Taken from `spark.checkpoint.dir`; when that is unset, a folder under the session's
-    table warehouse, which a cluster keeps on shared storage.
+    It is the folder that `spark.checkpoint.dir` names (Spark itself checkpoints into a new
+    sub-folder of it in each session), else the parent of a checkpoint folder set by hand,
+    else a folder under the session's table warehouse. A cluster keeps all three on shared
+    storage.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = context.getConf().get("spark.checkpoint.dir") or spark.conf.get("spark.checkpoint.dir", None)
+    current = context.getCheckpointDir()
+    if not root and current:
+        root = current.rstrip("/").rpartition("/")[0]
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir() or root
-    if not root:
-        # Without a checkpoint folder, state goes with the session's tables.
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
-            raise RuntimeError(
-                "no shared folder: set spark.checkpoint.dir to a folder every executor can reach"
-            )
-        root = warehouse.rstrip("/") + "/_churnwise_checkpoints"
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir() or root
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_churnwise"
+    if not current:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """`df` computed once and kept in the shared checkpoint folder."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def output_folder(spark: SparkSession, *parts: str) -> str:
     """A folder under the shared checkpoint folder for the outputs of one job."""
     return "/".join([checkpoint_root(spark), "churnwise", *parts])
 
 
+def baseline_folder(spark: SparkSession, data_dir: str) -> str:
+    """Where the drift baseline of an input folder is kept, for every job that compares with it."""
+    return output_folder(spark, "baseline", source_key(data_dir))
+
+
 def source_key(path: str) -> str:
     """A short stable name for an input folder, so outputs of different inputs stay apart."""
     norm = os.path.normpath(path)

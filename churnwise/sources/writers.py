@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from churnwise.session import checkpointed
+
 
 def flatten_for_csv(df: DataFrame) -> DataFrame:
     """Maps, arrays and structs as JSON text, so the table fits in CSV."""
@@ -33,4 +35,4 @@ def write_report(df: DataFrame, folder: str) -> None:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of a computed table by writing it to the reliable checkpoint folder."""
-    return df.checkpoint(eager=True)
+    return checkpointed(df)

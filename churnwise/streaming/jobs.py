@@ -55,7 +55,8 @@ def stream_scores(
     rows = landed(spark, source, schema, files_per_trigger)
     scored = model.score(rows, ["batch_id", "customer_id", "received_at"])
     _run(scored.writeStream.format("parquet").option("path", output).partitionBy("batch_id"), checkpoint)
-    return spark.read.parquet(output).select("batch_id", "customer_id", "received_at", "proba_churn", "prediction")
+    # The schema keeps Spark from reading the folder names of batch_id as dates.
+    return spark.read.schema(scored.schema).parquet(output).select("batch_id", "customer_id", "received_at", "proba_churn", "prediction")
 
 
 # --- monitors ---------------------------------------------------------------------------------
