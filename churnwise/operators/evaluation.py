@@ -366,6 +366,29 @@ def segment_by_column(labelled: DataFrame, column: str, by: Sequence[str] = ())
     )
 
 
+def segment_by_quantile(labelled: DataFrame, column: str, n_segments: int = 10) -> DataFrame:
+    """Score segments in quantile bands of a numeric column: (band, lower, upper, count, avg_proba, actual_rate, lift).
+
+    Edges are the distinct quantiles of the non-NULL values; bands are (lower, upper], the
+    first with its lower edge, and numbered from 1 with empty ones counted. The overall rate
+    of the lift counts rows without a value too.
+    """
+    levels = [i / n_segments for i in range(n_segments + 1)]
+    found = exact_quantiles(labelled.select(F.col(column).cast("double").alias("value")), [], "value", levels).collect()
+    edges = sorted({r["quantile"] for r in found})  # at most n_segments + 1
+    if not edges:
+        edges = [0.0]
+    listed = F.array(*[F.lit(e) for e in edges])
+    band = F.greatest(_count_edges_below(F.col(column).cast("double"), listed), F.lit(1)).cast("int")
+    banded = labelled.withColumn("band", F.when(F.col(column).isNotNull(), band))
+    return segment_by_column(banded, "band").select(
+        "band",
+        F.element_at(listed, F.col("band")).alias("lower"),
+        F.element_at(listed, F.least(F.col("band") + 1, F.lit(len(edges)))).alias("upper"),
+        "count", "avg_proba", "actual_rate", "lift",
+    )
+
+
 def score_segments(
     labelled: DataFrame,
     by: Sequence[str],

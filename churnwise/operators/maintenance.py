@@ -167,6 +167,35 @@ def merge_latest_scores(spark: SparkSession, latest: DataFrame, path: str) -> Da
     return upsert(spark, latest, path, ["customer_id"], ["scored_at", "proba_churn", "run_id"])
 
 
+def reconcile_runs(runs: DataFrame, batches: DataFrame, scored: DataFrame) -> DataFrame:
+    """(run_id, batch_id, customer_id, delivered, scored, late) for the customers of each succeeded run.
+
+    `delivered`: in the run's batch; `scored`: has a score in the run; `late`: delivered, but
+    every row of the customer came after the run had started.
+    """
+    ok = runs.where(F.col("status") == "succeeded").select("run_id", "batch_id", "started_at")
+    arrived = batches.groupBy("batch_id", "customer_id").agg(F.min("received_at").alias("arrived"))
+    delivered = ok.join(arrived, "batch_id").select("run_id", "customer_id", (F.col("arrived") > F.col("started_at")).alias("late"))
+    done = scored.where(F.col("proba_churn").isNotNull()).join(ok, "run_id", "left_semi").select("run_id", "customer_id").distinct()
+    both = delivered.withColumn("delivered", F.lit(True)).join(done.withColumn("scored", F.lit(True)), ["run_id", "customer_id"], "full")
+    flags = [F.coalesce(c, F.lit(False)).alias(c) for c in ("delivered", "scored", "late")]
+    return both.select("run_id", "customer_id", *flags).join(ok.select("run_id", "batch_id"), "run_id")
+
+
+def reconciliation_counts(reconciled: DataFrame, runs: DataFrame) -> DataFrame:
+    """A row per succeeded run with its counts of `reconcile_runs` customers."""
+    missing = F.col("delivered") & ~F.col("scored")
+    counts = reconciled.groupBy("run_id").agg(
+        F.count_if("delivered").alias("batch_customers"),
+        F.count_if("scored").alias("scored_customers"),
+        F.count_if(missing).alias("missing"),
+        F.count_if(missing & F.col("late")).alias("late"),
+        F.count_if(F.col("scored") & ~F.col("delivered")).alias("unexpected"),
+    )
+    ok = runs.where(F.col("status") == "succeeded").select("run_id", "batch_id")
+    return ok.join(counts, "run_id", "left").na.fill(0)
+
+
 # --- run history ----------------------------------------------------------------
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.functions.columns import dtype_name, is_missing
@@ -299,3 +299,45 @@ def described_profile(profile_features: DataFrame, notes: DataFrame) -> DataFram
     d = d.groupBy("_key").agg(F.max_by("meaning", "line_no").alias("meaning"))
     feats = profile_features.select("feature", F.lower(trim_space(F.col("feature"))).alias("_key"))
     return feats.join(d, "_key", "left").select("feature", "meaning")
+
+
+def target_by_feature(df: DataFrame, numerical: Sequence[str], categorical: Sequence[str], target: str = "churn") -> DataFrame:
+    """Mean target and lift per value range or category of each feature.
+
+    (feature, role, bin, lower, upper, value, count, churn_rate, lift). Missing values are
+    bin 0. Numerical bins are [lower, upper) between the distinct deciles, with open ends,
+    numbered from 1 with empty ones counted. Each category is a bin, in its column's order.
+    """
+    from churnwise.operators.drift import assign_numeric_bin, numeric_bin_edges
+
+    rate = F.avg(F.col(target).cast("double"))
+    sizes = [F.count(F.lit(1)).alias("count"), rate.alias("churn_rate")]
+    parts = []
+    if numerical:
+        # A few edges per feature.
+        edges = F.broadcast(numeric_bin_edges(numeric_long(df, numerical)).select("feature", "inner_edges"))
+        rows = numeric_long(df, numerical, keep=[target], drop_missing=False).join(edges, "feature", "left")
+        place = F.when(F.col("value").isNull(), 0).otherwise(assign_numeric_bin() + 1).cast("int")
+        binned = rows.groupBy("feature", place.alias("bin")).agg(*sizes, F.first("inner_edges").alias("e"))
+        parts.append(
+            binned.select(
+                "feature", F.lit("numerical").alias("role"), "bin",
+                F.when(F.col("bin") > 1, F.get("e", F.col("bin") - 2)).alias("lower"),
+                F.when(F.col("bin") > 0, F.get("e", F.col("bin") - 1)).alias("upper"),
+                F.lit(None).cast("string").alias("value"), "count", "churn_rate",
+            )
+        )
+    if categorical:
+        counts = categorical_long(df, categorical, keep=[target], drop_missing=False).groupBy("feature", "key", "num").agg(*sizes)
+        known = F.col("key").isNotNull()
+        order = Window.partitionBy("feature", known).orderBy("num", "key")
+        edge = F.lit(None).cast("double")
+        parts.append(
+            counts.select(
+                "feature", F.lit("categorical").alias("role"), F.when(known, F.row_number().over(order)).otherwise(0).cast("int").alias("bin"),
+                edge.alias("lower"), edge.alias("upper"), F.col("key").alias("value"), "count", "churn_rate",
+            )
+        )
+    out = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    overall = df.agg(rate.alias("overall"))  # one row
+    return out.crossJoin(F.broadcast(overall)).withColumn("lift", F.try_divide("churn_rate", "overall")).drop("overall")

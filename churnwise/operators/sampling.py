@@ -12,17 +12,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from churnwise.functions.columns import row_hash
+from churnwise.functions.columns import HASH_SCALE, row_hash
 from churnwise.functions.ordering import null_safe_join, running_totals
 from churnwise.session import checkpointed
 
 HASH_COL = "_u"
+LONGS = [StructField(name, LongType()) for name in ("i", "b", "wanted")]
 RANK_COL = "_rank"
 
-# Up to this many rows, the k smallest rows are taken with Spark's top-k (each task keeps
-# k rows); above it, with exact row ranks.
-TOP_K_LIMIT = 100_000
+# A row's cut: how many of the given quotas end before it.
+CUT_COL = "_cut"
+# Hashes are counted in so many equal ranges to find the one where a quota ends.
+HASH_RANGES = 4096
 
 
 def with_hash(df: DataFrame, key: str, seed: int | str) -> DataFrame:
@@ -64,13 +67,61 @@ def half_even(x: float) -> int:
     return int(round(x))
 
 
+def cut_by_hash(df: DataFrame, quotas: dict, by: str | None, key: str, seed: int | str) -> DataFrame:
+    """Adds `_cut`: 0 for the first quota of rows in the order of the hash of `key`, 1 for the next, and so on.
+
+    `quotas` has increasing row counts for each value of `by` (for None without it). Where
+    a quota ends is found from counts of hashes, so rows are neither sorted nor moved: a
+    comparison with that hash decides. Only if the end falls among copies of one key, those
+    copies are numbered.
+    """
+    rows = with_hash(df, key, seed)
+    group = F.col(by) if by else F.lit(None).cast("string")
+    span = -(-int(HASH_SCALE) // HASH_RANGES)
+    counted = rows.select(group.alias("g"), F.col(HASH_COL).alias("h"), F.col(key).alias("k"), F.floor(F.col(HASH_COL) / span).alias("b"))
+    before: dict = {}
+    ends = []  # (group, quota number, range, rows wanted in it)
+    for r in sorted(counted.groupBy("g", "b").count().collect(), key=lambda r: r["b"]):
+        start = before.get(r["g"], 0)
+        before[r["g"]] = start + r["count"]
+        ends += [(r["g"], i, r["b"], q - start) for i, q in enumerate(quotas.get(r["g"], [])) if start < q <= before[r["g"]]]
+    found = {}
+    if ends:
+        wanted = df.sparkSession.createDataFrame(ends, StructType([StructField("g", counted.schema["g"].dataType), *LONGS]))
+        copies = null_safe_join(counted, F.broadcast(wanted.select("g", "b").distinct()), ["g", "b"]).groupBy("g", "b", "h", "k").count()
+        total = F.sum("count").over(Window.partitionBy("g", "b").orderBy("h", "k"))
+        reached = null_safe_join(copies.withColumn("total", total), F.broadcast(wanted), ["g", "b"])
+        hits = reached.where("total >= wanted AND total - count < wanted").collect()  # a row per quota
+        found = {(r["g"], r["i"]): r for r in hits}
+
+    cut, split_copies = F.lit(0), F.lit(False)
+    for value, sizes in quotas.items():
+        here = group.eqNullSafe(F.lit(value)) if by else F.lit(True)
+        for i, size in enumerate(sizes):
+            end = found.get((value, i))
+            if end is None:  # the quota takes no row or every row
+                cut += F.when(here, F.lit(int(size <= 0))).otherwise(0)
+                continue
+            last = (F.col(HASH_COL) == end["h"]) & (F.col(key) == end["k"])
+            after = (F.col(HASH_COL) > end["h"]) | ((F.col(HASH_COL) == end["h"]) & (F.col(key) > end["k"]))
+            taken = end["wanted"] - (end["total"] - end["count"])
+            if taken < end["count"]:
+                split_copies = split_copies | (here & last)
+                after = after | (last & (F.col(RANK_COL) > taken))
+            cut += F.when(here, after.cast("int")).otherwise(0)
+    whole = rows.where(~split_copies).withColumn(RANK_COL, F.lit(0).cast("long"))
+    if any(r["total"] > r["wanted"] for r in found.values()):
+        numbered = rank_rows(rows.where(split_copies), [by] if by else [], [HASH_COL, key])
+        first = Window.partitionBy(*([by] if by else []), HASH_COL, key)
+        # Ranks count from the group's first copy.
+        numbered = numbered.withColumn(RANK_COL, F.col(RANK_COL) - F.min(RANK_COL).over(first) + 1)
+        whole = whole.unionByName(numbered.select(*whole.columns))
+    return whole.withColumn(CUT_COL, cut).drop(HASH_COL, RANK_COL)
+
+
 def smallest_rows(df: DataFrame, key: str, seed: int | str, k: int) -> DataFrame:
     """The k rows with the smallest hash of `key` (ties by key); all rows when fewer."""
-    h = with_hash(df, key, seed)
-    if k <= TOP_K_LIMIT:
-        return h.orderBy(F.col(HASH_COL), F.col(key)).limit(k).drop(HASH_COL)
-    ranked = rank_rows(h, [], [HASH_COL, key])
-    return ranked.where(F.col(RANK_COL) <= k).drop(HASH_COL, RANK_COL)
+    return cut_by_hash(df, {None: [k]}, None, key, seed).where(F.col(CUT_COL) == 0).drop(CUT_COL)
 
 
 def sample_fraction(df: DataFrame, fraction: float, seed: int | str = 753, key: str = "customer_id") -> DataFrame:
@@ -100,21 +151,12 @@ def stratified_split(
     """
     sizes = {r[0]: r[1] for r in df.groupBy(label).count().collect()}
     share = valid_size / (1.0 - test_size)
-    cuts = []
+    quotas = {}
     for cls, m in sizes.items():
         t = half_even(test_size * m)
-        v = half_even(share * (m - t))
-        cuts.append((cls, t, t + v))
-    # One row per class.
-    cut_df = df.sparkSession.createDataFrame(cuts, f"{label} {df.schema[label].dataType.simpleString()}, _t long, _tv long")
-    ranked = rank_rows(with_hash(df, key, seed), [label], [HASH_COL, key])
-    ranked = null_safe_join(ranked, F.broadcast(cut_df), [label])
-    split = (
-        F.when(F.col(RANK_COL) <= F.col("_t"), F.lit("test"))
-        .when(F.col(RANK_COL) <= F.col("_tv"), F.lit("valid"))
-        .otherwise(F.lit("train"))
-    )
-    return ranked.withColumn("split", split).drop(HASH_COL, RANK_COL, "_t", "_tv")
+        quotas[cls] = [t, t + half_even(share * (m - t))]
+    parts = F.array(F.lit("test"), F.lit("valid"), F.lit("train"))
+    return cut_by_hash(df, quotas, label, key, seed).withColumn("split", parts[F.col(CUT_COL)]).drop(CUT_COL)
 
 
 def union_train_valid(split_df: DataFrame) -> DataFrame:

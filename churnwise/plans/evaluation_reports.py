@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from churnwise.operators import decisions as dec
 from churnwise.operators import evaluation as ev
+from churnwise.operators import maintenance as mt
+from churnwise.session import output_folder, source_key
 from churnwise.sources.tables import churn_outcomes, read_table, scored_rows, scoring_runs
+from churnwise.sources.writers import materialize
 
 RUN = ["run_id"]
 
@@ -103,6 +106,44 @@ b AS (
 SELECT run_id, bin, count(*) AS n, avg(p) AS mean_proba, avg(y) AS observed_rate FROM b GROUP BY run_id, bin
 """
 
+CALIBRATION_BY_VERSION_SQL = "WITH " + LABELLED_SCORES_SQL + """,
+b AS (
+  SELECT r.model_version, p, y, CAST(1 + (p > 0.1)::INT + (p > 0.2)::INT + (p > 0.3)::INT + (p > 0.4)::INT
+    + (p > 0.5)::INT + (p > 0.6)::INT + (p > 0.7)::INT + (p > 0.8)::INT + (p > 0.9)::INT AS INTEGER) AS bin
+  FROM ls JOIN scoring_runs r USING (run_id)
+)
+SELECT model_version, bin, count(*) AS n, avg(p) AS mean_proba, avg(y) AS observed_rate FROM b GROUP BY model_version, bin
+"""
+
+# Labelled scores in bands of the customers' months in service, between distinct deciles.
+SEGMENT_BY_TENURE_SQL = "WITH " + LABELLED_SCORES_SQL + """,
+t AS (SELECT DISTINCT customer_id, months FROM subscribers),
+rows AS (SELECT ls.*, t.months FROM ls LEFT JOIN t USING (customer_id)),
+edges AS (
+  SELECT list_sort(list_distinct(quantile_cont(months::DOUBLE, [0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0]))) AS e
+  FROM rows WHERE months IS NOT NULL
+),
+b AS (SELECT p, y, e, greatest(1, len(list_filter(e, lambda x: x < months)))::INTEGER AS band FROM rows, edges WHERE months IS NOT NULL)
+SELECT band, any_value(e[band]) AS lower, any_value(e[least(band + 1, len(e))]) AS upper, count(*) AS count,
+  avg(p) AS avg_proba, avg(y) AS actual_rate, avg(y) / (SELECT nullif(avg(y), 0) FROM rows) AS lift
+FROM b GROUP BY band
+"""
+
+# Customers delivered with a run's batch against those the run scored.
+SCORE_RECONCILIATION_SQL = """
+WITH ok AS (SELECT run_id, batch_id, started_at FROM scoring_runs WHERE status = 'succeeded'),
+d AS (
+  SELECT run_id, customer_id, min(received_at) > any_value(started_at) AS late
+  FROM ok JOIN incoming_batches USING (batch_id) GROUP BY run_id, customer_id
+),
+s AS (SELECT DISTINCT run_id, customer_id FROM scored_rows JOIN ok USING (run_id) WHERE proba_churn IS NOT NULL),
+b AS (SELECT coalesce(d.run_id, s.run_id) AS run_id, d.run_id IS NOT NULL AS d, s.run_id IS NOT NULL AS s, coalesce(late, false) AS late
+      FROM d FULL JOIN s ON d.run_id = s.run_id AND d.customer_id = s.customer_id)
+SELECT ok.run_id, ok.batch_id, count(*) FILTER (d) AS batch_customers, count(*) FILTER (s) AS scored_customers,
+  count(*) FILTER (d AND NOT s) AS missing, count(*) FILTER (d AND NOT s AND late) AS late, count(*) FILTER (s AND NOT d) AS unexpected
+FROM ok LEFT JOIN b USING (run_id) GROUP BY ok.run_id, ok.batch_id
+"""
+
 SEGMENT_BY_AREA_SQL = "WITH " + LABELLED_SCORES_SQL + """,
 areas AS (SELECT DISTINCT customer_id, area FROM subscribers),
 rows AS (SELECT ls.*, a.area FROM ls LEFT JOIN areas a USING (customer_id)),
@@ -260,3 +301,28 @@ def pending_batches(spark: SparkSession, data_dir: str, model_version: int = 11)
     return dec.pending_batches(
         read_table(spark, data_dir, "incoming_batches"), scoring_runs(spark, data_dir), model_version
     )
+
+
+def calibration_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean score against observed churn rate in ten equal-width bins, over all runs of a model version."""
+    return ev.calibration_curve(labelled(spark, data_dir, ["model_version"]), ["model_version"])
+
+
+def segment_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate, mean score and lift in ten bands of the customers' months in service."""
+    tenure = read_table(spark, data_dir, "subscribers").select("customer_id", "months").dropDuplicates(["customer_id"])
+    rows = materialize(ev.join_by_customer(labelled(spark, data_dir), tenure, "left"))
+    return ev.segment_by_quantile(rows, "months")
+
+
+def score_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers delivered but not scored, late ones among them, and scored but not delivered, per run.
+
+    The missing customers are written in one folder per run, to be scored later.
+    """
+    runs = scoring_runs(spark, data_dir)
+    customers = materialize(mt.reconcile_runs(runs, read_table(spark, data_dir, "incoming_batches"), scored_rows(spark, data_dir)))
+    folder = output_folder(spark, "missing_customers", source_key(data_dir))
+    missing = customers.where("delivered AND NOT scored").select("run_id", "customer_id", "late")
+    missing.write.mode("overwrite").partitionBy("run_id").parquet(folder)
+    return mt.reconciliation_counts(customers, runs)

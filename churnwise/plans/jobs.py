@@ -114,21 +114,26 @@ def _candidate_preset(candidate: dict) -> mo.Preset:
     return mo.Preset(family, tuning.spark_params(family, params))
 
 
+def fit_production_model(spark: SparkSession, data_dir: str) -> tuple[mo.FittedChurnModel, DataFrame]:
+    """The stored candidate refitted on train + valid and saved; also the training rows with their split."""
+    preset = _candidate_preset(stored_candidate(spark, data_dir))
+    roles, split = _prepared_split(spark, data_dir)
+    fitted = mo.fit_churn_model(sampling.union_train_valid(split), roles.numerical, roles.categorical, preset)
+    fitted.save(_folder(spark, data_dir, "training", "model"))
+    return fitted, split
+
+
 def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit the stored candidate on train + valid, evaluate on test, explain and gate it.
 
     Saves the preparation, model and roles; writes test metrics, curve points,
     importance and attribution summaries; records the promotion stage.
     """
-    candidate = stored_candidate(spark, data_dir)
-    preset = _candidate_preset(candidate)
-    roles, split = _prepared_split(spark, data_dir)
-    fit_rows = sampling.union_train_valid(split)
-    fitted = mo.fit_churn_model(fit_rows, roles.numerical, roles.categorical, preset)
+    fitted, split = fit_production_model(spark, data_dir)
     test = fitted.score(split.where(F.col("split") == "test"), ["customer_id", "churn"])
     labelled = materialize(
         test.withColumn(ev.P_COL, F.col("proba_churn")).withColumn(ev.Y_COL, F.col("churn").cast("int"))
-        .withColumn("model", F.lit(preset.family))
+        .withColumn("model", F.lit(fitted.family))
     )
     by = ["model"]
     metrics = ev.evaluate(labelled, by)
@@ -140,7 +145,6 @@ def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
         ).withColumn("stage", stage)
     )
     root = _folder(spark, data_dir, "training")
-    fitted.save(f"{root}/model")
     write_report(out, f"{root}/metrics")
     write_report(ev.roc_curve(labelled, by), f"{root}/roc")
     write_report(ev.pr_curve(labelled, by), f"{root}/pr")
@@ -160,10 +164,10 @@ def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def production_model(spark: SparkSession, data_dir: str) -> mo.FittedChurnModel:
-    """The model saved by the training job (trained first when none is saved)."""
+    """The saved production model (fitted first when none is saved)."""
     path = _folder(spark, data_dir, "training", "model")
     if not committed(spark, f"{path}/roles"):
-        training_job(spark, data_dir)
+        fit_production_model(spark, data_dir)
     return mo.FittedChurnModel.load(path)
 
 

@@ -124,3 +124,9 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     batches = read_table(spark, data_dir, "incoming_batches")
     return q.approx_distinct_by_group(batches, [schema.ID_COLUMN] + schema.FEATURES, [schema.BATCH_COLUMN])
 
+
+def churn_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who churns: churn rate and lift in every value range or category of each modelled feature."""
+    subs = read_table(spark, data_dir, "subscribers")
+    roles = collect_roles(infer_roles(subs, schema.SUBSCRIBER_COLUMNS))
+    return q.target_by_feature(subs, roles.numerical, roles.categorical)

@@ -45,3 +45,15 @@ def test_samples_take_exact_counts_with_copies(spark):
     assert got == taken
     assert sampling.sample_fraction(df, 0.25).count() == 25
     assert sampling.sample_n(df, 1000).count() == 100
+
+
+def test_a_cut_among_copies_takes_the_exact_number(spark):
+    # Made-up rows: most are copies of key 7, and the quota ends among them.
+    rows = [(7, 1)] * 400 + [(i, 1) for i in range(100, 160)] + [(i, 0) for i in range(200, 230)]
+    df = spark.createDataFrame(rows, "customer_id long, churn long").repartition(6)
+    for k in (0, 1, 100, 455, 490, 600):
+        got = sampling.smallest_rows(df, "customer_id", 753, k)
+        expected = sorted(rows, key=lambda r: (_u(r[0]), r[0]))[:k]
+        assert sorted(map(tuple, got.collect())) == sorted(expected)
+    split = {(r["churn"], r["split"]): r["count"] for r in sampling.stratified_split(df).groupBy("churn", "split").count().collect()}
+    assert split == {(1, "test"): 92, (1, "valid"): 46, (1, "train"): 322, (0, "test"): 6, (0, "valid"): 3, (0, "train"): 21}
