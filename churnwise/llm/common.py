@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import sys
+import uuid
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnwise.session import checkpoint_root
+from churnwise.session import checkpoint_root, output_folder
 
 
 def durable(df: DataFrame) -> DataFrame:
@@ -21,6 +22,13 @@ def durable(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Like `durable`, as a compressed Parquet table: for large intermediate results."""
+    path = output_folder(df.sparkSession, "corpus", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ship_code(*modules: str) -> None:
     """Send the named modules' functions to tasks by value.
 

@@ -13,19 +13,19 @@ bytes themselves confirms every match.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnwise.llm.common import durable, ship_code
+from churnwise.llm.common import durable, ship_code, stored
 
 ANCHOR_BYTES = 32
-# Windows are split into ranges of so many, where their surroundings differ.
-WIDTHS = (24, 1)
+# Where surroundings differ, windows are split into ranges of so many, then into single ones.
+NARROW = 24
 # Longer texts are read in parts of so many windows.
 PART = 1 << 20
 POSITION_MASK = np.uint64((1 << 21) - 1)
@@ -74,10 +74,11 @@ def smallest_in_reach(values: np.ndarray, reach: int) -> np.ndarray:
     return np.minimum(back[:count], onward[reach - 1 : reach - 1 + count])
 
 
-def anchored_ranges(data: bytes, length: int, hashes: PrefixHashes) -> pd.DataFrame:
-    """The text's windows of `length` bytes as ranges (first, last) that share an anchor.
+def anchored_ranges(data: bytes, length: int, hashes: PrefixHashes) -> list[np.ndarray]:
+    """The text's windows of `length` bytes as ranges that share an anchor.
 
-    `key` is the anchor's hash; `whole` is one of all bytes in the range and of its place.
+    Returns the columns anchor, first, last, key (the anchor's hash) and whole (a hash of all
+    bytes in the range and of the anchor's place in it).
     """
     found = []
     for begin in range(0, len(data) - length + 1, PART):
@@ -92,8 +93,7 @@ def anchored_ranges(data: bytes, length: int, hashes: PrefixHashes) -> pd.DataFr
         places = zip((first + begin).tolist(), (last + begin).tolist(), (anchor - first).tolist())
         whole = [xxhash.xxh3_64_intdigest(data[a : b + length], left) for a, b, left in places]
         found.append((anchor + begin, first + begin, last + begin, grams[anchor].view(np.int64), np.array(whole, dtype=np.uint64).view(np.int64)))
-    columns = [np.concatenate(c) for c in zip(*found)] if found else [np.empty(0, np.int64)] * 5
-    return pd.DataFrame(dict(zip(("anchor", "first", "last", "key", "whole"), columns)))
+    return [np.concatenate(column) for column in zip(*found)]
 
 
 def narrower_ranges(context: bytes, anchor: int, first: int, last: int, width: int, length: int, hashes: PrefixHashes) -> list[tuple]:
@@ -120,7 +120,10 @@ def _settled_and_open(ranges: DataFrame) -> tuple[DataFrame, DataFrame]:
     Equal ranges are counted before anything is joined, and one of them stands for all when
     they are compared with others of their key. So no group of copies is gathered in a task.
     """
-    same = durable(ranges.groupBy("key", "whole").agg(F.count("*").alias("n"), F.min(F.struct(*DOCUMENT, "anchor", "first", "last")).alias("one")))
+    met = durable(ranges.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"))
+    ranges = stored(ranges.join(met, "key"))
+    one = F.min(F.struct(*DOCUMENT, "anchor", "first", "last")).alias("one")
+    same = durable(ranges.groupBy("key", "whole").agg(F.count("*").alias("n"), one))
     again = durable(same.where("n > 1").select("key", "whole"))
     settled = ranges.join(again, ["key", "whole"]).select(*DOCUMENT, "first", "last")
     varied = durable(same.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"))
@@ -131,6 +134,11 @@ def _by_document(ranges: DataFrame, *columns: str) -> DataFrame:
     return ranges.groupBy(*DOCUMENT).agg(F.collect_list(F.struct(*columns)).alias("ranges"))
 
 
+def _bytes_of(data: Column, offset: Column | int, first: Column, last: Column, length: int) -> Column:
+    """The bytes of the windows from `first` to `last`, in data that starts at `offset`."""
+    return F.substring(data, (first - offset + 1).cast("int"), (last - first + length).cast("int"))
+
+
 def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
     """(doc, text_hash, first, last): windows of `length` bytes that also start elsewhere.
 
@@ -138,14 +146,19 @@ def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
     """
     ship_code(__name__)
 
+    columns = ["doc", "text_hash", "anchor", "first", "last", "key", "whole"]
+
     def anchored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = PrefixHashes(PART + length)
         for batch in batches:
-            for doc, text_hash, data in zip(batch["doc"], batch["text_hash"], batch["data"]):
-                if len(data) >= length:
-                    yield anchored_ranges(bytes(data), length, hashes).assign(doc=doc, text_hash=text_hash)
-
-    def narrowed(width: int):
+            long_enough = batch[batch["data"].map(len) >= length]
+            found = [anchored_ranges(bytes(data), length, hashes) for data in long_enough["data"]]
+            if found:
+                counts = [len(f[0]) for f in found]
+                owners = [long_enough[c].to_numpy().repeat(counts) for c in DOCUMENT]
+                yield pd.DataFrame(dict(zip(columns, owners + [np.concatenate(c) for c in zip(*found)])))
+
+    def narrowed(width: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
         def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             hashes = PrefixHashes(2 * length)
             for batch in batches:
@@ -154,25 +167,25 @@ def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
                     for r in batch.itertuples(index=False)
                     for piece in narrower_ranges(bytes(r.context), r.anchor, r.first, r.last, width, length, hashes)
                 ]
-                yield pd.DataFrame(rows, columns=["doc", "text_hash", "anchor", "first", "last", "key", "whole"])
+                yield pd.DataFrame(rows, columns=columns)
 
         return split
 
-    ranges = durable(texts.mapInPandas(anchored, RANGE_SCHEMA))
-    settled, unsettled = _settled_and_open(ranges)
-    found = [settled]
-    for width in WIDTHS:
-        # The bytes around the ranges that are still open.
-        wanted = _by_document(unsettled, "anchor", "first", "last").hint("shuffle_hash")
-        context = F.transform("ranges", lambda r: F.struct(r["anchor"], r["first"], r["last"], F.substring(F.col("data"), (r["first"] + 1).cast("int"), (r["last"] - r["first"] + length).cast("int")).alias("context")))
-        contexts = texts.join(wanted, DOCUMENT).select(*DOCUMENT, F.inline(context).alias("anchor", "first", "last", "context"))
-        ranges = durable(contexts.mapInPandas(narrowed(width), RANGE_SCHEMA))
-        settled, unsettled = _settled_and_open(ranges)
-        found.append(settled)
-    result = found[0]
-    for more in found[1:]:
-        result = result.unionByName(more)
-    return result
+    settled, unsettled = _settled_and_open(stored(texts.mapInPandas(anchored, RANGE_SCHEMA)))
+
+    # The bytes around the ranges that are still open; from here on the texts are not needed.
+    wanted = _by_document(unsettled, "anchor", "first", "last").hint("shuffle_hash")
+    context = F.transform(
+        "ranges", lambda r: F.struct(r["anchor"], r["first"], r["last"], _bytes_of(F.col("data"), 0, r["first"], r["last"], length))
+    )
+    contexts = stored(texts.join(wanted, DOCUMENT).select(*DOCUMENT, F.inline(context).alias("anchor", "first", "last", "context")))
+    partly, unsettled = _settled_and_open(stored(contexts.mapInPandas(narrowed(NARROW), RANGE_SCHEMA)))
+
+    around = contexts.withColumnsRenamed({"first": "begin", "last": "end"})
+    inner = around.join(unsettled, [*DOCUMENT, "anchor"]).where("first BETWEEN begin AND end")
+    cut = inner.select(*DOCUMENT, "anchor", "first", "last", _bytes_of(F.col("context"), F.col("begin"), F.col("first"), F.col("last"), length).alias("context"))
+    singly, _ = _settled_and_open(stored(cut.mapInPandas(narrowed(1), RANGE_SCHEMA)))
+    return settled.unionByName(partly).unionByName(singly)
 
 
 def without_ranges(data: bytes, ranges: list, length: int) -> tuple[bytes, int]:
