@@ -44,8 +44,8 @@ def _slot_type(word: Column) -> Column:
     return F.when(first.between("0", "9"), 1).when(first == UNIT, 2).when((word != F.lower(word)) & (word != F.upper(word)), 3)
 
 
-def template_windows(texts: DataFrame, key: str, window: int) -> DataFrame:
-    """(key, at, template, words): each run of `window` words and the hash of its template."""
+def template_windows(texts: DataFrame, key: str, window: int, step: int = 1) -> DataFrame:
+    """(key, at, template, words): runs of `window` words, one from every `step`-th word on."""
     words = texts.select(key, words_of(F.col("text")).alias("all_words")).where(F.size("all_words") >= window)
     shape = F.transform("all_words", lambda w: F.coalesce(_slot_type(w).cast("long"), F.xxhash64(F.lower(w))))
 
@@ -55,26 +55,31 @@ def template_windows(texts: DataFrame, key: str, window: int) -> DataFrame:
 
     # Both arrays are also read outside the lambda: the optimiser would move an array that
     # only the lambda reads into it, and compute it anew for every window.
-    starts = F.sequence(F.lit(1), F.least(F.size("all_words"), F.size("shape")) - window + 1)
+    starts = F.sequence(F.lit(1), F.least(F.size("all_words"), F.size("shape")) - window + 1, F.lit(step))
     return words.select(key, "all_words", shape.alias("shape")).select(key, F.inline(F.transform(starts, one)))
 
 
-def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, min_share: float = 0.5) -> DataFrame:
+def _words_covered(starts: Column, window: int) -> Column:
+    return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.sequence(at, at + window - 1)))))
+
+
+def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 6, step: int = 3, min_share: float = 0.5) -> DataFrame:
     """(doc_id, item_id, share, same_values): documents that hold benchmark items.
 
-    `share` is the part of the item's windows found in the document, at least `min_share`;
-    `same_values` tells a plain copy from one with changed parameters. At least half the
-    words of a window are literal. Items shorter than a window are not searched for: a few
-    words match by chance. Null texts match nothing; rows without an id are not reported.
-    Repeated rows count once.
+    All windows of the items meet every `step`-th window of the documents, which finds each
+    common run of at least `window + step - 1` words (8). `share` is the part of the item's
+    words in such windows, at least `min_share`; `same_values` tells a plain copy from one
+    with changed parameters. At least half the words of a window are literal. Items shorter
+    than 8 words may go unnoticed: a few words match by chance. Null texts match nothing;
+    rows without an id are not reported. Repeated rows count once.
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id IS NOT NULL AND text IS NOT NULL")
     literal = F.size(F.filter("words", lambda w: _slot_type(w).isNull()))
     wanted = template_windows(items, "item_id", window).where(2 * literal >= window).distinct()
     wanted = durable(wanted.select("item_id", F.col("at").alias("item_at"), "template", F.col("words").alias("item_words")))
-    sizes = wanted.groupBy("item_id").agg(F.count_distinct("item_at").alias("windows"))
+    sizes = wanted.groupBy("item_id").agg(_words_covered(F.collect_set("item_at"), window).alias("words"))
 
-    present = template_windows(document_texts(docs).where(F.col("doc_id").isNotNull()), "doc_id", window)
+    present = template_windows(document_texts(docs).where(F.col("doc_id").isNotNull()), "doc_id", window, step)
     small = wanted.count() <= BROADCAST_WINDOWS
     found = present.join(F.broadcast(wanted) if small else wanted, "template").withColumn("both", F.arrays_zip("item_words", "words"))
     same_word = F.forall("both", lambda b: _slot_type(b["item_words"]).isNotNull() | (F.lower(b["item_words"]) == F.lower(b["words"])))
@@ -91,7 +96,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, min_
     per_item = (
         aligned.where(consistent)
         .groupBy("doc_id", "item_id")
-        .agg(F.size(F.array_distinct(F.flatten(F.collect_list("matched")))).alias("matched"), F.min(unchanged).alias("same_values"))
+        .agg(_words_covered(F.flatten(F.collect_list("matched")), window).alias("matched"), F.min(unchanged).alias("same_values"))
     )
-    share = F.col("matched") / F.col("windows")
+    share = F.col("matched") / F.col("words")
     return per_item.join(sizes, "item_id").select("doc_id", "item_id", share.alias("share"), "same_values").where(F.col("share") >= min_share)
