@@ -117,11 +117,13 @@ def exact_quantiles(
     levels: Sequence[float],
     method: str = "auto",
     rows_bound: int | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Exact quantiles of `value` per `by` group, interpolated at position (m - 1) * q.
 
     NULL values are skipped; groups without values give no rows. Returns
-    (by..., level_index, level, m, quantile).
+    (by..., level_index, level, m, quantile). With `weight`, a column of counts, each row
+    stands for so many equal values.
 
     method 'memory' uses Spark's exact `percentile`, which keeps each group's distinct
     values in one task; 'ranked' works on the range-partitioned table of distinct
@@ -141,17 +143,18 @@ def exact_quantiles(
         )
         method = "memory" if (widest or 0) <= IN_MEMORY_DISTINCT_LIMIT // 2 else "ranked"
     if method == "memory":
-        return _quantiles_in_memory(df, by, value, levels)
-    return _quantiles_ranked(df, by, value, levels)
+        return _quantiles_in_memory(df, by, value, levels, weight)
+    return _quantiles_ranked(df, by, value, levels, weight)
 
 
-def _quantiles_in_memory(df: DataFrame, by: list[str], value: str, levels: Sequence[float]) -> DataFrame:
+def _quantiles_in_memory(df: DataFrame, by: list[str], value: str, levels: Sequence[float], weight: str | None) -> DataFrame:
+    copies = F.col(weight) if weight else F.lit(1).cast("long")
     agg = (
         df.where(F.col(value).isNotNull())
         .groupBy(*by)
         .agg(
-            F.count(F.lit(1)).alias("m"),
-            F.percentile(F.col(value).cast("double"), F.array(*[F.lit(float(q)) for q in levels])).alias("_q"),
+            F.sum(copies).alias("m"),
+            F.percentile(F.col(value).cast("double"), F.array(*[F.lit(float(q)) for q in levels]), copies).alias("_q"),
         )
     )
     lv = F.array(*[F.lit(float(q)) for q in levels])
@@ -162,11 +165,11 @@ def _quantiles_in_memory(df: DataFrame, by: list[str], value: str, levels: Seque
     ).select(*by, F.col("level_index").cast("int"), "_z.level", "m", "_z.quantile")
 
 
-def _quantiles_ranked(df: DataFrame, by: list[str], value: str, levels: Sequence[float]) -> DataFrame:
+def _quantiles_ranked(df: DataFrame, by: list[str], value: str, levels: Sequence[float], weight: str | None) -> DataFrame:
     vals = (
         df.where(F.col(value).isNotNull())
         .groupBy(*by, value)
-        .agg(F.count(F.lit(1)).alias("_n"))
+        .agg(F.sum(F.col(weight) if weight else F.lit(1).cast("long")).alias("_n"))
     )
     cum, seg = running_totals(vals, by, [F.col(value).asc()], ["_n"])
     sizes = seg.groupBy(*by).agg(F.sum("tot__n").alias("m"))

@@ -66,8 +66,24 @@ class _StepModel(Model, HasInputCols, _HasStats, DefaultParamsReadable, DefaultP
         return df.select(*out)
 
 
-def _quantile_table(df: DataFrame, cols: Sequence[str], levels: Sequence[float]) -> dict[str, list[float | None]]:
-    q = exact_quantiles(numeric_long(df, cols), ["feature"], "value", levels, rows_bound=df.count()).collect()
+def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """(feature, value, w): each numeric column's distinct values and how often each occurs.
+
+    Missing values are one row with a NULL value. Every numeric step can be fitted on such a
+    table, so the rows themselves are read once.
+    """
+    return numeric_long(df, cols, drop_missing=False).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("w"))
+
+
+def _of_feature(stats: dict[str, float | None]) -> Column:
+    """A row's value of `stats` by its feature."""
+    known = [x for c, v in stats.items() if v is not None for x in (F.lit(c), F.lit(float(v)))]
+    return F.element_at(F.create_map(*known), F.col("feature")) if known else F.lit(None).cast("double")
+
+
+def _quantile_table(values: DataFrame, cols: Sequence[str], levels: Sequence[float]) -> dict[str, list[float | None]]:
+    rows = values.count()
+    q = exact_quantiles(values, ["feature"], "value", levels, rows_bound=rows, weight="w").collect()
     out: dict[str, list[float | None]] = {c: [None] * len(levels) for c in cols}
     for r in q:
         out[r["feature"]][r["level_index"]] = r["quantile"]
@@ -84,7 +100,10 @@ class MedianImputer(_Step):
     """
 
     def _fit(self, df: DataFrame) -> "MedianImputerModel":
-        q = _quantile_table(df, self.cols(), [0.5])
+        return self.fit_values(value_counts(df, self.cols()))
+
+    def fit_values(self, values: DataFrame) -> "MedianImputerModel":
+        q = _quantile_table(values, self.cols(), [0.5])
         return MedianImputerModel(inputCols=self.cols(), stats=json.dumps({c: q[c][0] for c in self.cols()}))
 
 
@@ -116,9 +135,12 @@ class Winsorizer(_Step):
         self._set(**kwargs)
 
     def _fit(self, df: DataFrame) -> "WinsorizerModel":
-        lo, hi = self.getOrDefault(self.lowerQuantile), self.getOrDefault(self.upperQuantile)
         cols = [c for c in self.cols() if c in df.columns]
-        q = _quantile_table(df, cols, [lo, hi])
+        return self.fit_values(value_counts(df, cols), cols)
+
+    def fit_values(self, values: DataFrame, cols: list[str]) -> "WinsorizerModel":
+        lo, hi = self.getOrDefault(self.lowerQuantile), self.getOrDefault(self.upperQuantile)
+        q = _quantile_table(values, cols, [lo, hi])
         return WinsorizerModel(inputCols=cols, stats=json.dumps({c: q[c] for c in cols}))
 
 
@@ -167,15 +189,23 @@ def yeo_johnson_value(x: float, lam: float) -> float:
         return float("inf")
 
 
-def fit_yeo_johnson(
-    df: DataFrame,
+def fit_yeo_johnson(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple[float, float]]:
+    """Maximum-likelihood lambda per column of `df`: {col: (lambda, loglik)}."""
+    values = value_counts(df, cols).persist()
+    fitted = fit_lambdas(values, cols)
+    values.unpersist()
+    return fitted
+
+
+def fit_lambdas(
+    values: DataFrame,
     cols: Sequence[str],
     lower: float = -5.0,
     upper: float = 5.0,
     tol: float = 1e-3,
     points: int = 21,
 ) -> dict[str, tuple[float, float]]:
-    """Maximum-likelihood lambda per column: {col: (lambda, loglik)}.
+    """Maximum-likelihood lambda per feature of (feature, value, w): {feature: (lambda, loglik)}.
 
     The log-likelihood is L = -n/2 ln var(psi) + (lambda - 1) * sum(sign(x) ln(1 + |x|)).
     Work runs on each column's distinct values weighted by their counts. A first pass
@@ -186,9 +216,7 @@ def fit_yeo_johnson(
     until the step is below `tol`. A constant column gets lambda 1.
     """
     cols = list(cols)
-    # Every round reads the same values: keep each column's distinct values with their
-    # counts rather than recompute the chain for every row.
-    values = numeric_long(df, cols).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("w")).persist()
+    values = values.where(F.col("value").isNotNull())
     w = F.col("w")
     first = values.groupBy("feature").agg(
         F.sum(w).alias("n"),
@@ -204,35 +232,25 @@ def fit_yeo_johnson(
     step = (upper - lower) / (points - 1)
     best: dict[str, tuple[float, float]] = {}
     while active:
-        # Grids and shifts are a few dozen numbers per column: literal maps read per row,
-        # with one pair of sums per grid slot (all grids have the same length).
-        width = max(len(grids[c]) for c in active)
-        padded = {c: grids[c] + [grids[c][-1]] * (width - len(grids[c])) for c in active}
-        shifts = {}
+        # A few dozen trial points per column, each with the shift psi(mean).
+        trials = []
         for c in active:
-            row = [yeo_johnson_value(stats[c][2], lam) for lam in padded[c]]
-            shifts[c] = [v if math.isfinite(v) else 0.0 for v in row]
-        grid_map = F.create_map(*[x for c in active for x in (F.lit(c), F.array(*[F.lit(float(v)) for v in padded[c]]))])
-        shift_map = F.create_map(*[x for c in active for x in (F.lit(c), F.array(*[F.lit(float(v)) for v in shifts[c]]))])
-        rows = values.where(F.col("feature").isin(active)).select(
-            "feature", "value", "w",
-            F.element_at(grid_map, F.col("feature")).alias("_grid"),
-            F.element_at(shift_map, F.col("feature")).alias("_shift"),
+            for lam in grids[c]:
+                shift = yeo_johnson_value(stats[c][2], lam)
+                trials.append((c, float(lam), shift if math.isfinite(shift) else 0.0))
+        points_df = F.broadcast(values.sparkSession.createDataFrame(trials, "feature string, lam double, shift double"))
+        d = yeo_johnson_expr(F.col("value"), F.col("lam")) - F.col("shift")
+        found = (
+            values.join(points_df, "feature").select("feature", "lam", "w", d.alias("d"))
+            .groupBy("feature", "lam").agg(F.sum(w * F.col("d")).alias("a"), F.sum(w * F.col("d") * F.col("d")).alias("b")).collect()
         )
-        aggs = []
-        for k in range(width):
-            d = yeo_johnson_expr(F.col("value"), F.col("_grid")[k]) - F.col("_shift")[k]
-            aggs += [F.sum(w * d).alias(f"a{k}"), F.sum(w * d * d).alias(f"b{k}")]
-        found = rows.groupBy("feature").agg(*aggs).collect()
-        for r in found:
-            c = r["feature"]
+        for r in sorted(found, key=lambda r: (r["feature"], r["lam"])):
+            c, lam = r["feature"], r["lam"]
             n, s, _ = stats[c]
-            for k, lam in enumerate(padded[c]):
-                s1, s2 = r[f"a{k}"], r[f"b{k}"]
-                var = None if s1 is None or s2 is None else max(s2 / n - (s1 / n) ** 2, 0.0)
-                ll = _loglik(n, var, lam, s)
-                if c not in best or ll > best[c][1] or (ll == best[c][1] and lam < best[c][0]):
-                    best[c] = (lam, ll)
+            var = None if r["a"] is None or r["b"] is None else max(r["b"] / n - (r["a"] / n) ** 2, 0.0)
+            ll = _loglik(n, var, lam, s)
+            if c not in best or ll > best[c][1] or (ll == best[c][1] and lam < best[c][0]):
+                best[c] = (lam, ll)
         if step <= tol:
             break
         new_step = step / 10.0
@@ -240,7 +258,6 @@ def fit_yeo_johnson(
             centre = best[c][0]
             grids[c] = sorted({min(upper, max(lower, centre + new_step * k)) for k in range(-10, 11)})
         step = new_step
-    values.unpersist()
     result = dict(best)
     for c in cols:
         if c not in result:
@@ -278,12 +295,17 @@ class PopulationScaler(_Step):
 
     def _fit(self, df: DataFrame) -> "PopulationScalerModel":
         cols = [c for c in self.cols() if c in df.columns]
-        long = numeric_long(df, cols)
-        rows = long.groupBy("feature").agg(F.avg("value").alias("mean"), F.stddev_pop("value").alias("std")).collect()
+        return self.fit_values(value_counts(df, cols), cols)
+
+    def fit_values(self, values: DataFrame, cols: list[str]) -> "PopulationScalerModel":
+        values = values.where(F.col("value").isNotNull())
+        w = F.col("w")
+        means = {r["feature"]: r["mean"] for r in values.groupBy("feature").agg((F.sum(w * F.col("value")) / F.sum(w)).alias("mean")).collect()}
+        away = F.col("value") - _of_feature(means)
+        spread = values.groupBy("feature").agg(F.sqrt(F.sum(w * away * away) / F.sum(w)).alias("std"), F.count_distinct("value").alias("n")).collect()
         stats = {c: [None, None] for c in cols}
-        for r in rows:
-            std = r["std"]
-            stats[r["feature"]] = [r["mean"], std if std and std > 0 else 1.0]
+        for r in spread:
+            stats[r["feature"]] = [means[r["feature"]], r["std"] if r["n"] > 1 and r["std"] > 0 else 1.0]
         return PopulationScalerModel(inputCols=cols, stats=json.dumps(stats))
 
 
@@ -380,9 +402,16 @@ class OneHotModel(_StepModel):
         enc = []
         for c in self.cols():
             text = value_text(df, c) if c in df.columns else F.lit(None).cast("string")
-            for k in cats.get(c, []):
-                enc.append(F.coalesce((text == F.lit(k)).cast("double"), F.lit(0.0)))
-        return df.select(*keep, F.array(*enc).cast("array<double>").alias(ONE_HOT_COL))
+            n = len(cats.get(c, []))
+            if not n:
+                continue
+            # The value is looked up once. Its place then picks the stretch of a fixed array,
+            # all zeros around a single one, that has the one in this place (or none for 0).
+            place = F.coalesce(F.array_position(F.array(*[F.lit(k) for k in cats[c]]), text), F.lit(0)).cast("int")
+            zeros = F.array_repeat(F.lit(0.0), n)
+            enc.append(F.slice(F.concat(zeros, F.array(F.lit(1.0)), zeros), F.lit(n + 2) - place, n))
+        encoded = F.concat(*enc) if enc else F.array().cast("array<double>")
+        return df.select(*keep, encoded.alias(ONE_HOT_COL))
 
 
 INDEX_COL = "_category_index"
@@ -441,24 +470,30 @@ class FeatureVector(Model, HasInputCols, HasOutputCol, DefaultParamsReadable, De
         return df.withColumn(self.getOutputCol(), array_to_vector(values))
 
 
-def preparation_stages(numerical: Sequence[str], categorical: Sequence[str], encoding: str = "one_hot") -> Pipeline:
-    """Unfitted pipeline: numeric chain, categorical chain, then a feature vector.
+def fit_numeric_steps(df: DataFrame, cols: Sequence[str]) -> list[Model]:
+    """Median imputation, winsorizing, Yeo-Johnson and standardization, fitted one after another.
 
-    The assembler's input list depends on the fitted categories, so it is added by
-    `fit_preprocessing`.
+    Each step is fitted on the value counts that the one before it leaves, so the rows are
+    read once, whatever their number.
     """
-    stages = []
-    if numerical:
-        stages += [
-            MedianImputer(inputCols=list(numerical)),
-            Winsorizer(inputCols=list(numerical)),
-            YeoJohnson(inputCols=list(numerical)),
-            PopulationScaler(inputCols=list(numerical)),
-        ]
-    if categorical:
-        encoder = OneHot if encoding == "one_hot" else CategoryIndexer
-        stages += [ModeImputer(inputCols=list(categorical)), encoder(inputCols=list(categorical))]
-    return Pipeline(stages=stages)
+    cols = list(cols)
+    values = value_counts(df, cols).persist()
+    imputer = MedianImputer(inputCols=cols).fit_values(values)
+    fills = imputer.fill_values()
+    kept = [c for c in cols if fills[c] is not None]
+    filled = values.withColumn("value", F.coalesce("value", _of_feature(fills)))
+    winsorizer = Winsorizer(inputCols=cols).fit_values(filled, kept)
+    bounds = winsorizer.bounds()
+    low, high = (_of_feature({c: b[i] for c, b in bounds.items()}) for i in (0, 1))
+    clipped = filled.withColumn("value", F.least(F.greatest("value", low), high))
+    clipped = clipped.groupBy("feature", "value").agg(F.sum("w").alias("w")).persist()
+    lambdas = fit_lambdas(clipped, kept)
+    power = YeoJohnsonModel(inputCols=kept, stats=json.dumps({c: list(v) for c, v in lambdas.items()}))
+    transformed = clipped.withColumn("value", yeo_johnson_expr(F.col("value"), _of_feature(power.lambdas())))
+    scaler = PopulationScaler(inputCols=cols).fit_values(transformed, kept)
+    values.unpersist()
+    clipped.unpersist()
+    return [imputer, winsorizer, power, scaler]
 
 
 def fit_preprocessing(df: DataFrame, numerical: Sequence[str], categorical: Sequence[str],
@@ -468,10 +503,16 @@ def fit_preprocessing(df: DataFrame, numerical: Sequence[str], categorical: Sequ
     `encoding` 'one_hot' gives one indicator per category; 'index' one category index
     per column.
     """
-    fitted = preparation_stages(numerical, categorical, encoding).fit(df)
+    stages = fit_numeric_steps(df, numerical) if numerical else []
+    if categorical:
+        encoder = OneHot if encoding == "one_hot" else CategoryIndexer
+        # These steps see only the columns that they use.
+        chain = Pipeline(stages=[ModeImputer(inputCols=list(categorical)), encoder(inputCols=list(categorical))])
+        stages += chain.fit(df.select(*categorical)).stages
+    fitted = PipelineModel(stages=stages)
     names = output_columns(fitted)
     assembler = FeatureVector(inputCols=[n for _, n, _, k in names if k == "numeric"], outputCol=output_col)
-    return PipelineModel(stages=list(fitted.stages) + [assembler])
+    return PipelineModel(stages=[*stages, assembler])
 
 
 def output_columns(model: PipelineModel) -> list[tuple[int, str, str, str]]:
