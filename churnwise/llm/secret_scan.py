@@ -21,10 +21,10 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnwise.llm.common import ship_code
+from churnwise.llm.common import durable, ship_code
 
-# An unbroken run of at least eight characters with a digit or an assignment.
-CANDIDATE = re.compile(r"(?<!\S)(?=\S*[0-9=])\S{8,}")
+# An unbroken run of at least eight characters with a digit or an assignment, or of twenty.
+CANDIDATE = re.compile(r"(?<!\S)(?=\S*[0-9=]|\S{20})\S{8,}")
 ASSIGNMENT = re.compile(r"([A-Za-z_][\w.-]*)[\"']?[=:][\"']?(.+)", re.S)
 EDGES = "\"'`.,;:!?()[]{}<>*&$%#|~"
 NEIGHBOURS_BEFORE, NEIGHBOURS_AFTER, LOOK_AROUND = 3, 1, 80
@@ -127,7 +127,7 @@ def fit(findings: DataFrame, words: list[str], path_column: str | None = None, t
     proposed = candidates(findings, words, path_column)
     known = findings.select("doc_id", F.col("start").cast("long"), F.col("length").cast("long"), F.col("is_secret").cast("double").alias("label"))
     rows = proposed.join(known.where("label IS NOT NULL"), ["doc_id", "start", "length"]).select("label", array_to_vector("features").alias("features"))
-    return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=7).fit(rows)
+    return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=7).fit(durable(rows))
 
 
 def find_secrets(docs: DataFrame, model: RandomForestClassificationModel, words: list[str], path_column: str | None = None, min_score: float = 0.5) -> DataFrame:
