@@ -44,59 +44,87 @@ def _slot_type(word: Column) -> Column:
     return F.when(first.between("0", "9"), 1).when(first == UNIT, 2).when((word != F.lower(word)) & (word != F.upper(word)), 3)
 
 
-def template_windows(texts: DataFrame, key: str, window: int, step: int = 1) -> DataFrame:
-    """(key, at, template, words): runs of `window` words, one from every `step`-th word on."""
-    words = texts.select(key, words_of(F.col("text")).alias("all_words")).where(F.size("all_words") >= window)
+def keyed_windows(texts: DataFrame, key: str, kinds: list[tuple[int, bool]], longest: int) -> DataFrame:
+    """(key, at, length, exact, hash, words, size): windows of the given kinds from every word on.
+
+    A kind is a number of words and whether they are hashed as written, apart from case, or as
+    a template. `words` has the `longest` words from there on, and `size` is the text's.
+    """
+    words = texts.select(key, words_of(F.col("text")).alias("all_words"))
+    plain = F.transform("all_words", lambda w: F.xxhash64(F.lower(w)))
     shape = F.transform("all_words", lambda w: F.coalesce(_slot_type(w).cast("long"), F.xxhash64(F.lower(w))))
+    hashed = words.select(key, "all_words", F.size("all_words").alias("size"), plain.alias("plain"), shape.alias("shape"))
+    # No lambda from here to the join: in generated code, only windows that it keeps get their
+    # words. The outer form spares a filter that would compute the words of each text twice.
+    places = hashed.select("*", F.posexplode_outer("shape").alias("place", "first"))
 
-    def one(at: Column) -> Column:
-        template = F.xxhash64(F.slice("shape", at, window))
-        return F.struct(at.alias("at"), template.alias("template"), F.slice("all_words", at, window).alias("words"))
+    def one(length: int, exact: bool) -> Column:
+        parts = [F.get("plain" if exact else "shape", F.col("place") + i) for i in range(length)]
+        code = F.when(F.col("place") + length <= F.col("size"), F.xxhash64(F.lit(length), F.lit(exact), *parts))
+        return F.struct(F.lit(length).alias("length"), F.lit(exact).alias("exact"), code.alias("hash"))
 
-    # Both arrays are also read outside the lambda: the optimiser would move an array that
-    # only the lambda reads into it, and compute it anew for every window.
-    starts = F.sequence(F.lit(1), F.least(F.size("all_words"), F.size("shape")) - window + 1, F.lit(step))
-    return words.select(key, "all_words", shape.alias("shape")).select(key, F.inline(F.transform(starts, one)))
+    at = F.col("place") + 1
+    windows = places.select(key, "all_words", "size", at.alias("at"), F.inline(F.array(*[one(*k) for k in kinds])))
+    return windows.where("hash IS NOT NULL").select(key, "at", "length", "exact", "hash", F.slice("all_words", F.col("at"), longest).alias("words"), "size")
 
 
-def _words_covered(starts: Column, window: int) -> Column:
-    return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.sequence(at, at + window - 1)))))
+def _words_covered(starts: Column, length: Column) -> Column:
+    return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.sequence(at, at + length - 1)))))
 
 
-def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 6, step: int = 3, min_share: float = 0.5) -> DataFrame:
+def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 6, min_share: float = 0.5) -> DataFrame:
     """(doc_id, item_id, share, same_values): documents that hold benchmark items.
 
-    All windows of the items meet every `step`-th window of the documents, which finds each
-    common run of at least `window + step - 1` words (8). `share` is the part of the item's
-    words in such windows, at least `min_share`; `same_values` tells a plain copy from one
-    with changed parameters. At least half the words of a window are literal. Items shorter
-    than 8 words may go unnoticed: a few words match by chance. Null texts match nothing;
-    rows without an id are not reported. Repeated rows count once.
+    All windows of the items meet all windows of the documents; an item with fewer words than
+    `window` is one window, compared word for word if it has too few literal words for a
+    template. Longer items are searched by windows with enough literal words. `share` is the
+    part of the item's words in common windows, of all its words or of those in templates,
+    whichever is more, and at least `min_share`; `same_values` tells a plain copy from one with
+    changed parameters. Null texts match nothing; rows without an id are not reported. Repeated
+    rows count once.
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id IS NOT NULL AND text IS NOT NULL")
-    literal = F.size(F.filter("words", lambda w: _slot_type(w).isNull()))
-    wanted = template_windows(items, "item_id", window).where(2 * literal >= window).distinct()
-    wanted = durable(wanted.select("item_id", F.col("at").alias("item_at"), "template", F.col("words").alias("item_words")))
-    sizes = wanted.groupBy("item_id").agg(_words_covered(F.collect_set("item_at"), window).alias("words"))
-
-    present = template_windows(document_texts(docs).where(F.col("doc_id").isNotNull()), "doc_id", window, step)
-    small = wanted.count() <= BROADCAST_WINDOWS
-    found = present.join(F.broadcast(wanted) if small else wanted, "template").withColumn("both", F.arrays_zip("item_words", "words"))
-    same_word = F.forall("both", lambda b: _slot_type(b["item_words"]).isNotNull() | (F.lower(b["item_words"]) == F.lower(b["words"])))
-    slots = F.filter("both", lambda b: _slot_type(b["item_words"]).isNotNull())
-    found = found.where(same_word).withColumn("slots", slots)
-
-    # One alignment: the same distance between the places in document and item.
-    pairs = F.flatten(F.collect_set("slots"))
-    aligned = found.groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        F.collect_set("item_at").alias("matched"), F.array_distinct(pairs).alias("pairs")
+    literal = F.size(F.filter(F.slice("words", 1, F.col("length")), lambda w: _slot_type(w).isNull()))
+    every_kind = [(n, exact) for n in range(1, window + 1) for exact in (False, True)]
+    wanted = keyed_windows(items, "item_id", every_kind, window).where(F.col("length") == F.least("size", F.lit(window)))
+    wanted = wanted.where(F.col("exact") == (2 * literal < window)).where(~F.col("exact") | (F.col("length") < window)).drop("size").distinct()
+    wanted = durable(wanted.withColumnsRenamed({"at": "item_at", "words": "item_words"}))
+    template_at = F.when(~F.col("exact"), F.col("item_at"))
+    sizes = wanted.groupBy("item_id").agg(
+        _words_covered(F.collect_set("item_at"), F.max("length")).alias("words"),
+        _words_covered(F.collect_set(template_at), F.max("length")).alias("template_words"),
+    )
+
+    counts = {(r["length"], r["exact"]): r["count"] for r in wanted.groupBy("length", "exact").count().collect()}
+    texts = document_texts(docs).where(F.col("doc_id").isNotNull())
+    present = keyed_windows(texts, "doc_id", sorted(counts) or [(window, False)], window).select("doc_id", "at", "hash", "words")
+    small = sum(counts.values()) <= BROADCAST_WINDOWS
+    both = F.arrays_zip("item_words", F.slice("words", 1, F.col("length")).alias("words"))
+    found = present.join(F.broadcast(wanted) if small else wanted, "hash").withColumn("both", both)
+
+    def is_slot(pair: Column) -> Column:
+        return ~F.col("exact") & _slot_type(pair["item_words"]).isNotNull()
+
+    same_word = F.forall("both", lambda b: is_slot(b) | (F.lower(b["item_words"]) == F.lower(b["words"])))
+    slots = F.filter("both", is_slot)
+
+    # One alignment: the same distance between the places in document and item. Words are
+    # compared here, as a filter would become part of the join and end its generated code.
+    pairs = F.flatten(F.collect_set(F.when(same_word, slots)))
+    aligned = found.groupBy("doc_id", "item_id", "length", "exact", (F.col("at") - F.col("item_at")).alias("shift")).agg(
+        F.collect_set(F.when(same_word, F.col("item_at"))).alias("matched"), F.array_distinct(pairs).alias("pairs")
     )
     consistent = F.size(F.array_distinct(F.transform("pairs", lambda p: p["item_words"]))) == F.size("pairs")
     unchanged = F.forall("pairs", lambda p: p["item_words"] == p["words"])
+    in_templates = F.when(~F.col("exact"), F.col("matched"))
     per_item = (
-        aligned.where(consistent)
-        .groupBy("doc_id", "item_id")
-        .agg(_words_covered(F.flatten(F.collect_list("matched")), window).alias("matched"), F.min(unchanged).alias("same_values"))
+        aligned.where(consistent & (F.size("matched") > 0))
+        .groupBy("doc_id", "item_id", "length")
+        .agg(
+            _words_covered(F.flatten(F.collect_list("matched")), F.col("length")).alias("matched"),
+            _words_covered(F.flatten(F.collect_list(in_templates)), F.col("length")).alias("template_matched"),
+            F.min(unchanged).alias("same_values"),
+        )
     )
-    share = F.col("matched") / F.col("words")
+    share = F.greatest(F.col("matched") / F.col("words"), F.try_divide("template_matched", "template_words"))
     return per_item.join(sizes, "item_id").select("doc_id", "item_id", share.alias("share"), "same_values").where(F.col("share") >= min_share)

@@ -43,3 +43,15 @@ def test_odd_rows(spark, odd_documents, no_documents):
     assert benchmark_leaks(odd_documents, benchmark).count() == 0
     assert benchmark_leaks(no_documents, benchmark).count() == 0
     assert benchmark_leaks(odd_documents, benchmark.limit(0)).count() == 0
+
+
+def test_short_items_are_found_at_every_place(spark, documents):
+    short = ["What is the capital of France?", "Which of these metals melts first?", "Define entropy", "name the longest river in western europe"]
+    docs = documents([(10 * n + i, "other " * i + text + " and so on") for n, text in enumerate(short) for i in range(4)])
+    found = {(r.doc_id, r.item_id) for r in benchmark_leaks(docs, items(spark, *short)).collect()}
+    assert found == {(10 * n + i, n) for n in range(len(short)) for i in range(4)}
+
+
+def test_a_part_of_an_item_is_found_at_every_place(spark, documents):
+    docs = documents([(i, "other " * i + "alpha beta gamma delta epsilon zeta") for i in range(6)])
+    assert benchmark_leaks(docs, items(spark, "alpha beta gamma delta epsilon zeta eta theta")).count() == 6
