@@ -76,8 +76,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 6, min_
     """(doc_id, item_id, share, same_values): documents that hold benchmark items.
 
     All windows of the items meet all windows of the documents; an item with fewer words than
-    `window` is one window, compared word for word if it has too few literal words for a
-    template. Longer items are searched by windows with enough literal words. `share` is the
+    `window` is one window. Windows with too few literal words for a template are compared
+    word for word, so items made of numbers and names are found as plain copies. `share` is the
     part of the item's words in common windows, of all its words or of those in templates,
     whichever is more, and at least `min_share`; `same_values` tells a plain copy from one with
     changed parameters. Null texts match nothing; rows without an id are not reported. Repeated
@@ -87,7 +87,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 6, min_
     literal = F.size(F.filter(F.slice("words", 1, F.col("length")), lambda w: _slot_type(w).isNull()))
     every_kind = [(n, exact) for n in range(1, window + 1) for exact in (False, True)]
     wanted = keyed_windows(items, "item_id", every_kind, window).where(F.col("length") == F.least("size", F.lit(window)))
-    wanted = wanted.where(F.col("exact") == (2 * literal < window)).where(~F.col("exact") | (F.col("length") < window)).drop("size").distinct()
+    wanted = wanted.where(F.col("exact") == (2 * literal < window)).drop("size").distinct()
     wanted = durable(wanted.withColumnsRenamed({"at": "item_at", "words": "item_words"}))
     template_at = F.when(~F.col("exact"), F.col("item_at"))
     sizes = wanted.groupBy("item_id").agg(

@@ -55,3 +55,10 @@ def test_short_items_are_found_at_every_place(spark, documents):
 def test_a_part_of_an_item_is_found_at_every_place(spark, documents):
     docs = documents([(i, "other " * i + "alpha beta gamma delta epsilon zeta") for i in range(6)])
     assert benchmark_leaks(docs, items(spark, "alpha beta gamma delta epsilon zeta eta theta")).count() == 6
+
+
+def test_copies_of_items_with_few_literal_words_are_found(spark, documents):
+    sums, title = "Compute 12 + 35 - 8 + 41 - 6 + 9", "Which Famous Painter Lived In Southern Holland Before Rembrandt"
+    docs = documents([(1, "Now: " + sums), (2, "See " + title.lower()), (3, sums.replace("35", "36").replace("6 +", "7 +")), (4, "Many Other Painters Lived In Northern Italy Before Then")])
+    found = {(r.doc_id, r.item_id, r.share, r.same_values) for r in benchmark_leaks(docs, items(spark, sums, title)).collect()}
+    assert found == {(1, 0, 1.0, True), (2, 1, 1.0, True)}
