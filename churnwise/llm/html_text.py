@@ -2,8 +2,9 @@
 
 For every DOM node, the density of its text is the number of its characters per tag,
 lowered where much of the text is links. The node whose children have the largest density
-sum holds the article. A threshold taken from the path between that node and the body keeps
-dense parts and leaves out sparse ones, such as menus or share bars inside the article.
+sum holds the article, or its largest part. The least density on the path between that node and
+the body is the threshold: other parts that reach it belong to the article too, and sparse ones,
+such as menus or share bars, are left out.
 """
 
 from __future__ import annotations
@@ -54,6 +55,7 @@ FURNITURE = re.compile(
 )
 PAGE_ENDS = re.compile(r"(?:^|[\s_-])(?:banner|header|footer|masthead)(?=$|[\s_-])", re.I)
 LABEL = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 
 
@@ -173,6 +175,48 @@ def text_of(node: Node, least_density: float) -> str:
     return "\n\n".join(line for line in lines if line)
 
 
+def dense_parts(nodes: list[Node], least_density: float) -> list[Node]:
+    """The outermost parts that reach `least_density`, and the headings above them, in page order.
+
+    `nodes` has parents before children. From the root down through dense nodes, the block with
+    the largest density sum in each is a part, and so is a block with dense text of its own.
+    """
+    peaks: dict[Node, Node] = {}
+    for node in reversed(nodes):
+        below = [peaks[c] for c in node.content if c in peaks]
+        if below or node.tag in BLOCK or node.parent is None:
+            peaks[node] = max([node, *below], key=lambda n: n.density_sum)
+    reached: set[Node] = set()
+    dense: set[Node] = set()
+    for node in nodes:
+        if node.chars and node.density >= least_density and (node.parent is None or node.parent in reached):
+            reached.add(node)
+            own = sum(len(c.strip()) for c in node.content if isinstance(c, str))
+            dense.add(node if own * math.log(max(own, 1)) >= max(least_density, 1.0) else peaks.get(node, node))
+
+    inside: set[Node] = set()
+    for node in nodes:
+        if node.parent in inside or node.parent in dense:
+            inside.add(node)
+    # A heading belongs to a part that follows it in the same container.
+    kept, holders = [], set()
+    for node in reversed(nodes):
+        if node in inside:
+            continue
+        around = node.parent
+        if node in dense:
+            kept.append(node)
+            while around is not None and around not in holders:
+                holders.add(around)
+                around = around.parent
+        elif node.tag in HEADINGS and node.chars:
+            while around is not None and around.chars == node.chars:
+                around = around.parent
+            if around in holders:
+                kept.append(node)
+    return kept[::-1]
+
+
 def main_text(page: str | None) -> str:
     """The article of an HTML page as plain text; empty if the page is null or has no text."""
     root = parse(page or "")
@@ -184,9 +228,10 @@ def main_text(page: str | None) -> str:
     path = [best]
     while path[-1].parent is not None:
         path.append(path[-1].parent)
-    best = next((n for n in path if n.tag in ("article", "main")), best)
+    article = next((n for n in path if n.tag in ("article", "main")), None)
     least = min((n.density for n in path if n.chars), default=0.0)
-    return text_of(best, least)
+    parts = [article] if article else dense_parts(nodes, least)
+    return "\n\n".join(filter(None, (text_of(part, least) for part in parts)))
 
 
 def with_main_text(pages: DataFrame, column: str = "text") -> DataFrame:

@@ -18,6 +18,15 @@ def test_without_an_article_element_density_decides():
     assert main_text(page) == main_text(PAGE)
 
 
+def test_all_dense_parts_are_kept_in_page_order():
+    texts = [f"Paragraph {i} tells " + "a little more of the story " * 10 + "to its readers." for i in range(9)]
+    first, second = ("".join(f"<p>{t}</p>" for t in part) for part in (texts[:5], texts[5:]))
+    menu = "<div><h3>More</h3><ul>" + "<li><a href=x>Another page</a></li>" * 9 + "</ul></div>"
+    for one, two in ((first, second), (second, first)):
+        page = f"<body>{menu}<div><h1>The title</h1><section>{one}</section><section>{two}</section></div>{menu}</body>"
+        assert main_text(page).split("\n\n") == ["The title", *(texts if one is first else texts[5:] + texts[:5])]
+
+
 def test_broken_markup_takes_no_longer_than_its_length():
     begin = time.process_time()
     for page in ("<div>" * 60_000 + "x", '<a "' * 30_000, "<b><p>x" * 20_000, "<!--" * 50_000, "<" * 100_000):
