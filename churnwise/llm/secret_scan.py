@@ -1,6 +1,6 @@
 """Secrets in texts, with false positives removed by a random forest.
 
-A broad pattern proposes candidates. A forest trained on labelled findings then tells secrets
+Broad patterns propose candidates, also several in one unbroken run of characters. A forest trained on labelled findings then tells secrets
 from look-alikes by the candidate's length, its character transitions, how much of it is
 dictionary words, the path of its document and the words beside it.
 """
@@ -23,9 +23,17 @@ from pyspark.sql import functions as F
 
 from churnwise.llm.common import durable, ship_code
 
+RUN = re.compile(r"\S+")
 # An unbroken run of at least eight characters with a digit or an assignment, or of twenty.
-CANDIDATE = re.compile(r"(?<!\S)(?=\S*[0-9=]|\S{20})\S{8,}")
-ASSIGNMENT = re.compile(r"([A-Za-z_][\w.-]*)[\"']?[=:][\"']?(.+)", re.S)
+CANDIDATE = re.compile(r"(?=\S*[0-9=]|\S{20})\S{8,}")
+# Words that announce a secret, and how many runs after one may be what stands between them.
+KEY_WORD = re.compile(r"passw(?:or)?d|passphrase|passcode|pwd|secret|token|credential|api[_-]?key", re.I)
+RUNS_AFTER_KEY_WORD = 2
+# The values in a run: what is quoted, the password in an address, or what stands between
+# quotes, commas, braces and assignments. Equals signs at the end of a value are padding.
+VALUE = re.compile(
+    r"""(?<=["'`])[^\s"'`,=:]+=*(?=["'`])|(?<=:)[^\s"'`,;&{}<>=:/@]+(?=@)|[^\s"'`,;&{}<>=:]+(?:=+(?![^\s"'`,;&{}<>]))?"""
+)
 EDGES = "\"'`.,;:!?()[]{}<>*&$%#|~"
 NEIGHBOURS_BEFORE, NEIGHBOURS_AFTER, LOOK_AROUND = 3, 1, 80
 NEIGHBOUR_BUCKETS, PATH_BUCKETS = 64, 16
@@ -82,20 +90,23 @@ class Features:
 
 
 def candidates_in(text: str, path: str, features: Features) -> list[tuple[int, int, list[float]]]:
-    """(start, length, features) of each candidate, the key of an assignment left out."""
+    """(start, length, features) of each value in the runs that may hold secrets."""
     found = []
-    for match in CANDIDATE.finditer(text):
+    announced = 0
+    for match in RUN.finditer(text):
         run, start = match.group(), match.start()
-        before = text[max(0, start - LOOK_AROUND) : start].split()
-        after = text[match.end() : match.end() + LOOK_AROUND].split()
-        if assigned := ASSIGNMENT.fullmatch(run.rstrip(EDGES)):
-            before.append(assigned[1])
-            start += assigned.start(2)
-            run = assigned[2]
-        value = run.strip(EDGES)
-        start += len(run) - len(run.lstrip(EDGES))
-        if len(value) >= 6:
-            found.append((start, len(value), features.of(value, before, after, path)))
+        key_word = KEY_WORD.search(run)
+        if announced or key_word or CANDIDATE.match(run):
+            before = text[max(0, start - LOOK_AROUND) : start].split()[-NEIGHBOURS_BEFORE:]
+            after = text[match.end() : match.end() + LOOK_AROUND].split()
+            for part in VALUE.finditer(run):
+                value = part.group().strip(EDGES)
+                if len(value) >= 6:
+                    at = start + part.start() + len(part.group()) - len(part.group().lstrip(EDGES))
+                    found.append((at, len(value), features.of(value, before, after, path)))
+                before = [*before, part.group()][-NEIGHBOURS_BEFORE:]
+        # A value ends the reach of a key word; a sign or short word between them does not.
+        announced = RUNS_AFTER_KEY_WORD if key_word else max(announced - 1, 0) if len(run) < 6 else 0
     return found
 
 
