@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.llm import decontamination, html_text, language, line_dedup, packing, quality, repeated_spans, simhash, vector_search
+from churnwise.llm import decontamination, html_text, language, line_dedup, packing, pattern_packing, quality, repeated_spans, simhash, token_alignment, vector_search
 from churnwise.sources.tables import read_table
 
 
@@ -80,3 +80,16 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes each document loses because they lie in a 400-byte string that occurs again."""
     return repeated_spans.repetition_report(read_table(spark, folder, "documents"), length=400)
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document; vocabularies are in $TOKENIZER_DIR by default."""
+    aligned = token_alignment.align_tokens(read_table(spark, folder, "documents"), tokenizer_dir or os.environ["TOKENIZER_DIR"])
+    digest = F.when(F.col("n_a") == 0, "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    counts = ["doc_id", "n_a", "n_b", "n_groups", "n_links"]
+    return token_alignment.with_link_counts(aligned.select(*counts, digest, "pairs", "times")).select(*counts, "n_best", "count_sum", "groups_sha256")
+
+
+def densely_packed_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents in as few 2048-token sequences as possible; vocabularies are in $TOKENIZER_DIR by default."""
+    return pattern_packing.pack_densely(read_table(spark, folder, "documents"), tokenizer_dir or os.environ["TOKENIZER_DIR"])
