@@ -84,7 +84,7 @@ def model_selection_job(spark: SparkSession, data_dir: str, n_trials: int = 5) -
     prep = fe.fit_preprocessing(train, roles.numerical, roles.categorical)
     tr, n = mo.training_frame(mo.with_label(prep.transform(train), "churn").select(mo.FEATURES, mo.LABEL))
     va, _ = mo.training_frame(mo.with_label(prep.transform(valid), "churn").select(mo.FEATURES, mo.LABEL))
-    trials = materialize(tuning.run_search(spark, tr, va, n, n_trials=n_trials, seed=SEED))
+    trials = materialize(tuning.run_search(spark, tr, va, n, prep, n_trials=n_trials, seed=SEED))
     winner = trials.where("selected").first()
     candidate = {
         "family": winner["family"],
@@ -111,7 +111,7 @@ def _candidate_preset(candidate: dict) -> mo.Preset:
     params = tuning.parse_params(candidate["params"])
     if family == "logistic":
         params["max_iter"] = 2000
-    return mo.Preset(family, tuning.spark_params(family, params))
+    return mo.Preset(family, params)
 
 
 def fit_production_model(spark: SparkSession, data_dir: str) -> tuple[mo.FittedChurnModel, DataFrame]:
@@ -166,7 +166,7 @@ def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def production_model(spark: SparkSession, data_dir: str) -> mo.FittedChurnModel:
     """The saved production model (fitted first when none is saved)."""
     path = _folder(spark, data_dir, "training", "model")
-    if not committed(spark, f"{path}/roles"):
+    if not mo.FittedChurnModel.saved(path):
         fit_production_model(spark, data_dir)
     return mo.FittedChurnModel.load(path)
 

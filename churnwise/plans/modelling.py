@@ -206,9 +206,7 @@ def fit_gbt_early_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_logistic(spark: SparkSession, data_dir: str) -> mo.FittedChurnModel:
     """The logistic model fitted on the train part, saved once under the shared folder."""
     path = output_folder(spark, "logistic_model", source_key(data_dir))
-    from churnwise.sources.baseline import committed
-
-    if not committed(spark, f"{path}/roles"):
+    if not mo.FittedChurnModel.saved(path):
         roles = training_roles(spark, data_dir)
         split = split_rows(spark, data_dir)
         fitted = mo.fit_churn_model(split.where(F.col("split") == "train"), roles.numerical, roles.categorical, mo.LOGISTIC)
