@@ -14,9 +14,13 @@ broadcast.
 
 from __future__ import annotations
 
+import math
+import sys
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.functions.columns import PSI_EPSILON as PSI_FLOOR
@@ -390,3 +394,91 @@ def drift_tests(
         "drift_share",
         (F.col("drift_share") >= share_threshold).alias("dataset_drift"),
     )
+
+
+# --- significance ------------------------------------------------------------------
+
+
+def ks_p_value(distance: Column, n: Column, m: Column) -> Column:
+    """Chance of at least this Kolmogorov-Smirnov distance between samples of n and m values
+    of one distribution, by the limit for large samples.
+
+    The two series are equal; each is used where a few terms are exact.
+    """
+    lam = distance * F.sqrt(n * m / (n + m))
+    near = F.lit(1.0) - F.lit(math.sqrt(2 * math.pi)) / lam * sum(F.exp(-((2 * k - 1) ** 2) * F.lit(math.pi**2 / 8) / (lam * lam)) for k in range(1, 6))
+    far = F.lit(2.0) * sum((-1) ** (k - 1) * F.exp(F.lit(-2.0 * k * k) * lam * lam) for k in range(1, 6))
+    p = F.when(lam <= 0, 1.0).when(lam < 1, near).otherwise(far)
+    return F.when(p < 1e-12, 0.0).otherwise(F.least(p, F.lit(1.0)))
+
+
+def chi_square_tail(statistic: float, freedom: int) -> float:
+    """Chance that a chi-square variable with so many degrees of freedom is at least `statistic`."""
+    if freedom <= 0 or statistic <= 0:
+        return 1.0
+    half = statistic / 2
+    # Q(a + 1, x) = Q(a, x) + x^a e^-x / Gamma(a + 1), from Q(1/2, x) = erfc(sqrt x) or Q(1, x) = e^-x.
+    a = 0.5 if freedom % 2 else 1.0
+    total = math.erfc(math.sqrt(half)) if freedom % 2 else math.exp(-half)
+    while a < freedom / 2:
+        total += math.exp(a * math.log(half) - half - math.lgamma(a + 1))
+        a += 1
+    return 0.0 if total < 1e-12 else min(total, 1.0)
+
+
+def _ks_distances(base: DataFrame, cur: DataFrame, numerical: Sequence[str], by: str) -> DataFrame:
+    """(by, feature, statistic, n, m): largest gap between the two distribution functions.
+
+    Between two values of the batch its own function is flat, so the gap is largest at one of
+    its values or just before it.
+    """
+    old = numeric_long(base, numerical).groupBy("feature", "value").agg(F.count("*").alias("b"))
+    new = numeric_long(cur, numerical, keep=[by]).groupBy(by, "feature", "value").agg(F.count("*").alias("c"))
+    values = old.unionByName(new.select("feature", "value", F.lit(0).cast("long").alias("b")).distinct()).groupBy("feature", "value").agg(F.sum("b").alias("b"))
+    old_totals, old_parts = running_totals(values, ["feature"], [F.col("value").asc()], ["b"])
+    new_totals, new_parts = running_totals(new, [by, "feature"], [F.col("value").asc()], ["c"])
+    sizes = old_parts.groupBy("feature").agg(F.sum("tot_b").alias("n"))
+    new_sizes = new_parts.groupBy(by, "feature").agg(F.sum("tot_c").alias("m"))
+    joined = new_totals.select(by, "feature", "value", "c", "cum_c").join(old_totals.select("feature", "value", "b", "cum_b"), ["feature", "value"])
+    joined = joined.join(sizes, "feature").join(new_sizes, [by, "feature"]).where("n > 0")
+    at = F.abs(F.col("cum_b") / F.col("n") - F.col("cum_c") / F.col("m"))
+    before = F.abs((F.col("cum_b") - F.col("b")) / F.col("n") - (F.col("cum_c") - F.col("c")) / F.col("m"))
+    return joined.groupBy(by, "feature").agg(F.max(F.greatest(at, before)).alias("statistic"), F.first("n").alias("n"), F.first("m").alias("m"))
+
+
+def _chi_squares(base: DataFrame, cur: DataFrame, categorical: Sequence[str], by: str) -> DataFrame:
+    """(by, feature, statistic, freedom): Pearson's statistic of the counts by side and value."""
+    old = categorical_long(base, categorical).groupBy("feature", "key").agg(F.count("*").alias("b"))
+    new = categorical_long(cur, categorical, keep=[by]).groupBy(by, "feature", "key").agg(F.count("*").alias("c"))
+    old_sizes = old.groupBy("feature").agg(F.sum("b").alias("n"), F.count("*").alias("old_values"))
+    new_sizes = new.groupBy(by, "feature").agg(F.sum("c").alias("m"))
+    joined = new.join(old, ["feature", "key"], "left").na.fill(0, ["b"]).join(old_sizes, "feature").join(new_sizes, [by, "feature"])
+    b, c, n, m = (F.col(x).cast("double") for x in "bcnm")
+    terms = joined.groupBy(by, "feature").agg(
+        F.sum((b * m - c * n) * (b * m - c * n) / (n * m * (b + c))).alias("shared"),
+        F.sum("b").alias("covered"), F.count_if(F.col("b") == 0).alias("added"),
+        *[F.first(x).alias(x) for x in ("n", "m", "old_values")],
+    )
+    # Values that the batch lacks add b * m / n each.
+    rest = (F.col("n") - F.col("covered")) * F.col("m") / F.col("n")
+    return terms.select(by, "feature", (F.col("shared") + rest).alias("statistic"), (F.col("old_values") + F.col("added") - 1).alias("freedom"))
+
+
+def drift_significance(base: DataFrame, cur: DataFrame, numerical: Sequence[str], categorical: Sequence[str],
+                       by: str, level: float = 0.05) -> DataFrame:
+    """(by, feature, test, statistic, p_value, drifted) for every batch and feature.
+
+    Kolmogorov-Smirnov for numbers, chi-square for categories, all rows of either side. Missing
+    values are left out; without values on a side, statistic and p_value are null.
+    """
+    ks = _ks_distances(base, cur, numerical, by).select(by, "feature", "statistic", ks_p_value(F.col("statistic"), F.col("n"), F.col("m")).alias("p_value"))
+
+    @F.pandas_udf("double")
+    def tail(statistic: pd.Series, freedom: pd.Series) -> pd.Series:
+        return pd.Series([chi_square_tail(s, int(k)) for s, k in zip(statistic, freedom)], dtype=float)
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    chi = _chi_squares(base, cur, categorical, by).select(by, "feature", "statistic", tail("statistic", "freedom").alias("p_value"))
+    tests = F.array(*[F.struct(F.lit(f).alias("feature"), F.lit(t).alias("test")) for t, fs in (("ks", numerical), ("chi_square", categorical)) for f in fs])
+    every = cur.select(by).distinct().select(by, F.inline(tests))
+    return every.join(ks.unionByName(chi), [by, "feature"], "left").withColumn("drifted", F.coalesce(F.col("p_value") < level, F.lit(False)))

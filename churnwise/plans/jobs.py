@@ -23,7 +23,9 @@ from churnwise.operators import maintenance as mt
 from churnwise.operators import models as mo
 from churnwise.operators import quality as q
 from churnwise.operators import sampling, tuning
+from churnwise.operators.attribution import attribution_summary
 from churnwise.operators.roles import collect_roles, infer_roles
+from churnwise.plans.operations import ingest_batch_files
 from churnwise.session import baseline_folder, output_folder, source_key
 from churnwise.sources.baseline import baseline_snapshot, committed
 from churnwise.sources.tables import churn_outcomes, read_table, scored_rows, scoring_runs
@@ -120,6 +122,7 @@ def fit_production_model(spark: SparkSession, data_dir: str) -> tuple[mo.FittedC
     roles, split = _prepared_split(spark, data_dir)
     fitted = mo.fit_churn_model(sampling.union_train_valid(split), roles.numerical, roles.categorical, preset)
     fitted.save(_folder(spark, data_dir, "training", "model"))
+    _use_model(spark, data_dir, "training")
     return fitted, split
 
 
@@ -152,8 +155,6 @@ def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     write_report(ev.cumulative_gains(labelled, by, tie_breaks=()), f"{root}/gains")
     importance = spark.createDataFrame(mo.feature_importance(fitted), "model string, feature string, importance double")
     write_report(importance, f"{root}/importance")
-    from churnwise.operators.attribution import attribution_summary
-
     write_report(attribution_summary(fitted, split.where(F.col("split") == "test")), f"{root}/attribution")
     stage_row = out.select("family", "stage").first()
     spark.createDataFrame([(stage_row["family"], stage_row["stage"])], "family string, stage string").write.mode(
@@ -163,31 +164,44 @@ def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def production_model(spark: SparkSession, data_dir: str) -> mo.FittedChurnModel:
-    """The saved production model (fitted first when none is saved)."""
+def _use_model(spark: SparkSession, data_dir: str, job: str) -> None:
+    """Record the model that `job` saved as the one in production."""
+    path = _folder(spark, data_dir, "production")
+    mt.write_version(spark, spark.createDataFrame([(job,)], "job string").coalesce(1), path)
+
+
+def trained_model(spark: SparkSession, data_dir: str) -> mo.FittedChurnModel:
+    """The model that the training job saved (fitted first when none is saved)."""
     path = _folder(spark, data_dir, "training", "model")
     if not mo.FittedChurnModel.saved(path):
         fit_production_model(spark, data_dir)
     return mo.FittedChurnModel.load(path)
 
 
+def production_model(spark: SparkSession, data_dir: str) -> mo.FittedChurnModel:
+    """The model in production: the trained one, unless retraining has replaced it."""
+    used = mt.read_current(spark, _folder(spark, data_dir, "production"))
+    if used is None or used.first()["job"] == "training":
+        return trained_model(spark, data_dir)
+    return mo.FittedChurnModel.load(_folder(spark, data_dir, used.first()["job"], "model"))
+
+
 # --- scoring ----------------------------------------------------------------------------
 
 
-def scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every incoming row with the production model, one run per batch.
+def _score_in_runs(spark: SparkSession, data_dir: str, rows: DataFrame, batch: str, name: str) -> DataFrame:
+    """Score `rows` with the production model, one run per value of the column `batch`.
 
-    Writes scored rows in one folder per run, per-batch PSI against the stored baseline
-    and its mean, metrics of labelled batches, the retrain decision and one run-log row
-    per run. Returns the scored rows.
+    Keeps under the job's folder `name`: scored rows in one folder per run, which a rerun
+    replaces; PSI per batch against the stored baseline and its mean; metrics of labelled
+    batches; the retrain decision; and one run-log row per run. Returns the scored rows.
     """
     model = production_model(spark, data_dir)
-    batches = read_table(spark, data_dir, "incoming_batches")
     tag = model.family
-    run_of = F.substring(F.md5(F.concat(F.lit(f"{tag}:"), F.col("batch_id"))), 1, 12)
+    run_of = F.substring(F.md5(F.concat(F.lit(f"{tag}:"), F.col(batch))), 1, 12)
     started = spark.sql("SELECT localtimestamp() AS t").first()["t"]
-    scored = model.score(batches)
-    root = _folder(spark, data_dir, "scoring")
+    scored = model.score(rows)
+    root = _folder(spark, data_dir, name)
     (
         scored.withColumn("run_id", run_of)
         .write.mode("overwrite")
@@ -196,37 +210,95 @@ def scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
         .parquet(f"{root}/scored")
     )
     # Runs of an earlier model are kept in the same folder; only this call's runs are read.
-    own = batches.select("batch_id").distinct().select(run_of.alias("run_id"))
+    own = rows.select(batch).distinct().select(run_of.alias("run_id"))
     written = spark.read.parquet(f"{root}/scored").join(own, "run_id", "left_semi")
     finished = spark.sql("SELECT localtimestamp() AS t").first()["t"]
     base = baseline_snapshot(spark, read_table(spark, data_dir, "subscribers"), baseline_folder(spark, data_dir), 0.2, SEED)
-    per_batch = drift.psi_report(base, batches, model.numerical, model.categorical, by=["batch_id"])
-    batch_psi = per_batch.groupBy("batch_id").agg(F.avg("psi").alias("psi_global"))
+    per_batch = materialize(drift.psi_report(base, rows, model.numerical, model.categorical, by=[batch]))
+    batch_psi = per_batch.groupBy(batch).agg(F.avg("psi").alias("psi_global"))
     labelled = written.where(F.col("churn").isNotNull()).withColumn(ev.P_COL, F.col("proba_churn")).withColumn(
         ev.Y_COL, F.col("churn").cast("int")
     )
-    metrics = ev.evaluate(labelled, ["run_id"])
+    metrics = materialize(ev.evaluate(labelled, ["run_id"]))
     write_report(per_batch, f"{root}/psi_by_batch")
     write_report(metrics, f"{root}/metrics")
-    runs = written.groupBy("run_id", "batch_id").agg(
+    runs = written.groupBy("run_id", batch).agg(
         F.count(F.lit(1)).alias("rows_processed"),
         F.count_if(F.col("churn").isNotNull()).alias("labelled_rows"),
     )
-    decision = runs.join(batch_psi, "batch_id", "left").join(metrics.select("run_id", "pr_auc", "accuracy"), "run_id", "left")
-    decision = decision.withColumn(
+    decision = runs.join(batch_psi, batch, "left").join(metrics.select("run_id", "pr_auc", "accuracy"), "run_id", "left")
+    decision = materialize(decision.withColumn(
         "retrain",
         F.coalesce(F.col("psi_global") >= 0.2, F.lit(False))
         | F.coalesce(F.col("pr_auc") < 0.5, F.lit(False)),
-    )
-    write_report(decision.select("batch_id", "run_id", "psi_global", "pr_auc", "retrain"), f"{root}/retrain")
+    ))
+    write_report(decision.select(batch, "run_id", "psi_global", "pr_auc", "retrain"), f"{root}/retrain")
     log = decision.select(
-        "run_id", "batch_id", F.lit(started).alias("started_at"), F.lit(finished).alias("finished_at"),
+        "run_id", batch, F.lit(started).alias("started_at"), F.lit(finished).alias("finished_at"),
         "rows_processed", "labelled_rows",
         F.when(F.col("labelled_rows") > 0, F.lit(1.0) - F.col("accuracy")).alias("error_rate"),
         F.to_json(F.struct(F.lit(tag).alias("model"), F.col("psi_global"), F.col("retrain"))).alias("notes"),
     )
     mt.put_rows(spark, log, f"{root}/run_log", ["run_id"])
-    return written.select(*batches.columns, "proba_churn", "prediction")
+    return written.select(*rows.columns, "proba_churn", "prediction")
+
+
+def scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every incoming row scored with the production model, one run per batch."""
+    return _score_in_runs(spark, data_dir, read_table(spark, data_dir, "incoming_batches"), "batch_id", "scoring")
+
+
+def file_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw batch files parsed and scored with the production model, one run per file.
+
+    Lines that are no valid data go to the ingestion's quarantine with their reason.
+    """
+    return _score_in_runs(spark, data_dir, ingest_batch_files(spark, data_dir), "file_name", "file_scoring")
+
+
+# --- retraining ---------------------------------------------------------------------------
+
+
+def retraining_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refit the trained model with the labelled incoming rows, and use the better one.
+
+    Customers of the test split are held out of the fit, with all their rows, and both models
+    are compared on them. The refitted model goes into production if it passes the promotion
+    gate and beats the other's blended score. Both stay saved.
+    """
+    subscribers = read_table(spark, data_dir, "subscribers")
+    batches = read_table(spark, data_dir, "incoming_batches")
+    columns = [*schema.SUBSCRIBER_COLUMNS]
+    fresh = batches.where(F.col("churn").isin(0, 1)).distinct().select(*columns)
+    test = sampling.stratified_split(subscribers, seed=SEED).where(F.col("split") == "test").select("customer_id").distinct()
+    held = materialize(test)
+    labelled = subscribers.select(*columns).unionByName(fresh)
+    fitting = materialize(labelled.join(held, "customer_id", "left_anti").select(*columns))
+    held_out = materialize(labelled.join(held, "customer_id", "left_semi").select(*columns))
+
+    current = trained_model(spark, data_dir)
+    roles = collect_roles(infer_roles(fitting, columns))
+    preset = _candidate_preset(stored_candidate(spark, data_dir))
+    retrained = mo.fit_churn_model(fitting, roles.numerical, roles.categorical, preset)
+    retrained.save(_folder(spark, data_dir, "retraining", "model"))
+
+    scored = None
+    for name, model in (("current", current), ("retrained", retrained)):
+        part = model.score(held_out, ["churn"]).select(
+            F.lit(name).alias("model"), F.col("proba_churn").alias(ev.P_COL), F.col("churn").cast("int").alias(ev.Y_COL))
+        scored = part if scored is None else scored.unionByName(part)
+    metrics = {r["model"]: r for r in ev.ranking_metrics(ev.threshold_table(scored, ["model"]), ["model"]).collect()}
+    fit_rows, test_rows = fitting.count(), held_out.count()
+    blended = {m: 0.5 * (r["roc_auc"] or 0.0) + 0.5 * (r["pr_auc"] or 0.0) for m, r in metrics.items()}
+    new = metrics.get("retrained")
+    better = bool(new) and (new["roc_auc"] or 0.0) >= 0.7 and (new["pr_auc"] or 0.0) >= 0.35 and blended["retrained"] > blended["current"]
+    _use_model(spark, data_dir, "retraining" if better else "training")
+    rows = [
+        (m, fit_rows if m == "retrained" else None, test_rows, metrics[m]["roc_auc"], metrics[m]["pr_auc"], blended[m], better == (m == "retrained"))
+        for m in ("current", "retrained") if m in metrics
+    ]
+    return spark.createDataFrame(
+        rows, "model string, fit_rows long, test_rows long, roc_auc double, pr_auc double, score double, in_production boolean")
 
 
 # --- monitoring ---------------------------------------------------------------------------

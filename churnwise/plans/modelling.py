@@ -17,6 +17,7 @@ from churnwise.functions.longform import categorical_long, numeric_long
 from churnwise.operators import features as fe
 from churnwise.operators import models as mo
 from churnwise.operators import sampling
+from churnwise.operators.attribution import attribution_summary, with_reasons
 from churnwise.operators.roles import Roles, collect_roles, infer_roles
 from churnwise.session import output_folder, source_key
 from churnwise.sources.tables import read_table
@@ -203,41 +204,37 @@ def fit_gbt_early_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("customer_id", "churn", "proba_churn", F.lit(n_trees).cast("int").alias("n_trees"))
 
 
-def saved_logistic(spark: SparkSession, data_dir: str) -> mo.FittedChurnModel:
-    """The logistic model fitted on the train part, saved once under the shared folder."""
-    path = output_folder(spark, "logistic_model", source_key(data_dir))
+def saved_model(spark: SparkSession, data_dir: str, preset: mo.Preset) -> mo.FittedChurnModel:
+    """The preset's model fitted on the train part, saved once under the shared folder."""
+    path = output_folder(spark, f"{preset.family}_model", source_key(data_dir))
     if not mo.FittedChurnModel.saved(path):
         roles = training_roles(spark, data_dir)
         split = split_rows(spark, data_dir)
-        fitted = mo.fit_churn_model(split.where(F.col("split") == "train"), roles.numerical, roles.categorical, mo.LOGISTIC)
-        fitted.save(path)
+        mo.fit_churn_model(split.where(F.col("split") == "train"), roles.numerical, roles.categorical, preset).save(path)
+        split.unpersist()
     return mo.FittedChurnModel.load(path)
 
 
 def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every incoming row scored with the saved logistic model."""
-    fitted = saved_logistic(spark, data_dir)
-    scored = fitted.score(_batches(spark, data_dir), ["batch_id", "customer_id", "received_at"])
-    return scored
+    return saved_model(spark, data_dir, mo.LOGISTIC).score(_batches(spark, data_dir), ["batch_id", "customer_id", "received_at"])
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Importance of every model input column for the depth-wise trees and the logistic model."""
+    """Importance of every model input column for the saved depth-wise trees and logistic model."""
     rows = []
     for preset in (mo.DEPTHWISE, mo.LOGISTIC):
-        roles = training_roles(spark, data_dir)
-        split = split_rows(spark, data_dir)
-        fitted = mo.fit_churn_model(split.where(F.col("split") == "train"), roles.numerical, roles.categorical, preset)
-        rows += mo.feature_importance(fitted, preset.family)
+        rows += mo.feature_importance(saved_model(spark, data_dir, preset), preset.family)
     return spark.createDataFrame(rows, "model string, feature string, importance double")
 
 
 def feature_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean absolute and mean exact tree Shapley attribution of every model input column
-    of the depth-wise trees, over all test rows."""
-    from churnwise.operators.attribution import attribution_summary
+    of the saved depth-wise trees, over all test rows."""
+    return attribution_summary(saved_model(spark, data_dir, mo.DEPTHWISE), split_rows(spark, data_dir).where(F.col("split") == "test"))
 
-    roles = training_roles(spark, data_dir)
-    split = split_rows(spark, data_dir)
-    fitted = mo.fit_churn_model(split.where(F.col("split") == "train"), roles.numerical, roles.categorical, mo.DEPTHWISE)
-    return attribution_summary(fitted, split.where(F.col("split") == "test"))
+
+def score_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every incoming row's score by the saved depth-wise trees, with what each feature adds
+    to it and the feature that raises it most."""
+    return with_reasons(saved_model(spark, data_dir, mo.DEPTHWISE), _batches(spark, data_dir), ["batch_id", "customer_id", "received_at"])
