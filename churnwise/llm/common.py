@@ -45,3 +45,16 @@ def document_texts(docs: DataFrame) -> DataFrame:
     name without clashing.
     """
     return docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
+
+
+def first_by_hash(rows: DataFrame, key: str, count: int) -> DataFrame:
+    """At most `count` rows, in the order of a hash of `key`: a fixed sample.
+
+    Only rows whose hash is low enough for about four times as many are sorted, so what
+    reaches the last task does not grow with the table.
+    """
+    order = F.xxhash64(key)
+    total = rows.count()
+    if total > 4 * count:
+        rows = rows.where(order < F.lit(2**64 * 4 * count // total - 2**63))
+    return rows.orderBy(order, key).limit(count)

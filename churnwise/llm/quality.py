@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnwise.llm.common import ship_code
+from churnwise.llm.common import first_by_hash, ship_code
 
 # Texts are compressed piece by piece, so that the dictionary matters as much at the end of
 # a long text as at its start.
@@ -65,6 +65,8 @@ class CompressionClassifier:
 
     def score(self, texts: list[str | None]) -> np.ndarray:
         """Probability of good quality of each text; null counts as empty."""
+        if not self.slope:
+            return np.full(len(texts), 0.5)
         compressors = _Compressors(self.good, self.bad)
         data = [(t or "").encode("utf-8", "replace") for t in texts]
         saving = np.array([compressors.saving(d) for d in data], dtype=float)
@@ -89,12 +91,13 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 
 def fit(good: list[str], bad: list[str]) -> CompressionClassifier:
-    """Fit on texts of either kind; each needs at least two texts.
+    """Fit on texts of either kind.
 
-    Each half of the texts is scored with dictionaries of the other half to calibrate.
+    Each half of the texts is scored with dictionaries of the other half to calibrate. With
+    fewer than two texts of a kind there is nothing to learn, and every score is one half.
     """
     if min(len(good), len(bad)) < 2:
-        raise ValueError("the classifier needs at least two good and two bad texts")
+        return CompressionClassifier(b"", b"", 0.0, 0.0, 0.0)
     kinds = [[t.encode("utf-8", "replace") for t in texts] for texts in (good, bad)]
     seen = []
     for half in (0, 1):
@@ -113,13 +116,14 @@ def training_texts(
 
     At most `texts_per_class` labels of each kind are taken in the order of a hash of their
     doc_id; empty texts and those over `max_chars` are then left out. The sample, and so what
-    reaches the driver, is bounded by these two parameters. Null labels take no part.
+    reaches the driver, is bounded by these two parameters. Of repeated rows of a document, the
+    first text counts. Null labels take no part.
     """
-    order = [F.xxhash64("doc_id"), F.col("doc_id")]
     known = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).where(F.col("doc_id").isNotNull())
-    chosen = [known.where(F.col("quality") == q).orderBy(*order).limit(texts_per_class) for q in (1, 0)]
+    chosen = [first_by_hash(known.where(F.col("quality") == q), "doc_id", texts_per_class) for q in (1, 0)]
     texts = docs.select("doc_id", "text").where(F.char_length("text").between(1, max_chars))
-    rows = texts.join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").orderBy(*order, "text").select("text", "quality").collect()
+    found = texts.join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
+    rows = found.groupBy("doc_id", "quality").agg(F.min("text").alias("text")).orderBy(F.xxhash64("doc_id"), "doc_id", "quality").collect()
     return [r.text for r in rows if r.quality == 1], [r.text for r in rows if r.quality == 0]
 
 

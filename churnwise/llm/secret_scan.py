@@ -129,24 +129,31 @@ def candidates(docs: DataFrame, words: list[str], path_column: str | None = None
     return texts.mapInPandas(propose, CANDIDATE_SCHEMA)
 
 
-def fit(findings: DataFrame, words: list[str], path_column: str | None = None, trees: int = 60, depth: int = 8) -> RandomForestClassificationModel:
+def fit(findings: DataFrame, words: list[str], path_column: str | None = None, trees: int = 60, depth: int = 8) -> RandomForestClassificationModel | None:
     """Train on labelled findings: texts in which characters `start` to `start + length` were found.
 
     `findings` has doc_id, text, start, length and is_secret (0 or 1), a row per finding.
-    Findings that the candidate pattern does not propose are of no use and left out.
+    Findings that the candidate pattern does not propose are of no use and left out. Without
+    findings of both labels there is no model.
     """
     proposed = candidates(findings, words, path_column)
     known = findings.select("doc_id", F.col("start").cast("long"), F.col("length").cast("long"), F.col("is_secret").cast("double").alias("label"))
     rows = proposed.join(known.where("label IS NOT NULL"), ["doc_id", "start", "length"]).select("label", array_to_vector("features").alias("features"))
-    return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=7).fit(durable(rows))
+    rows = durable(rows)
+    if rows.select("label").distinct().count() < 2:
+        return None
+    return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=7).fit(rows)
 
 
-def find_secrets(docs: DataFrame, model: RandomForestClassificationModel, words: list[str], path_column: str | None = None, min_score: float = 0.5) -> DataFrame:
+def find_secrets(docs: DataFrame, model: RandomForestClassificationModel | None, words: list[str], path_column: str | None = None, min_score: float = 0.5) -> DataFrame:
     """(doc_id, start, length, score): where secrets stand in the texts; never the secrets themselves.
 
     Positions count characters from 0. Null and empty texts have none. Repeated rows repeat
-    their findings, and rows without a doc_id are reported with a null one.
+    their findings, and rows without a doc_id are reported with a null one. Without a model
+    nothing is reported.
     """
+    if model is None:
+        return docs.sparkSession.createDataFrame([], "doc_id long, start long, length long, score double")
     scored = model.transform(candidates(docs, words, path_column).withColumn("features", array_to_vector("features")))
     score = vector_to_array("probability")[1]
     return scored.select("doc_id", "start", "length", score.alias("score")).where(F.col("score") >= min_score)

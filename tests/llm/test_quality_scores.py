@@ -34,3 +34,15 @@ def test_the_training_sample_is_bounded(spark, documents):
     labels = spark.createDataFrame([(i, i % 2) for i in range(40)] + [(99, 1), (None, 1), (7, None)], "doc_id long, quality int")
     good, bad = training_texts(docs, labels, texts_per_class=5)
     assert len(good) <= 5 and len(bad) == 5
+
+
+def test_empty_tables_score_one_half(spark, documents, no_documents, odd_documents):
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    model = fit(*training_texts(no_documents, labels))
+    assert {r.quality_score for r in with_quality_score(odd_documents, model).collect()} == {0.5}
+
+
+def test_repeated_documents_count_once(spark, documents):
+    docs = documents([(1, "b"), (1, "a"), (1, "a"), (2, "c")])
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int")
+    assert training_texts(docs, labels) == (["a"], ["c"])
