@@ -28,7 +28,7 @@ ALIGNED_SCHEMA = "doc_id long, n_a long, n_b long, n_groups long, n_links long,
 # Neither tokenizer has a token across a space that follows a printed character, so texts are
 # aligned in the units between such places and each different unit is tokenised once.
 UNIT_START = re.compile(r"(?<=\S)(?= +\S)")
-UNITS_KEPT = 400_000
+UNITS_KEPT = 250_000
 TEXTS_AT_ONCE = 512
 TEXT_BITS = 54  # for a linked pair, with the text's number above it
 # Documents whose links are looked up together.
