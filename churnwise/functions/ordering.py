@@ -2,17 +2,18 @@
 
 A window with an ORDER BY over a whole table, or over one huge group, runs in a single
 task; Spark's exact `percentile` keeps a group's distinct values in one task's memory.
-Both break when one key holds a large share of the rows. The functions here instead
+Both break when one key holds a large share of the rows. Running totals instead
 range-partition the rows on (group, order key), total each range partition, turn the
 totals into offsets over the small table of partition totals, and add the offsets back:
-every task handles about 1/N of the rows whatever the key distribution.
+every task handles about 1/N of the rows whatever the key distribution. Quantiles come from
+histograms of the values' digits.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from churnwise.session import checkpointed
@@ -105,9 +106,16 @@ def _interpolate(lo: Column, hi: Column, frac: Column) -> Column:
     return F.when(frac >= 0.5, hi - diff * (F.lit(1.0) - frac)).otherwise(lo + diff * frac)
 
 
-# Largest number of distinct values per group for which a group's value counts are
-# held in one task's memory (about 32 bytes each) by Spark's exact `percentile`.
-IN_MEMORY_DISTINCT_LIMIT = 1_000_000
+DIGIT_BITS = 16
+# Up to so many buckets (some 100 bytes each) are broadcast to the value counts; more are
+# joined by a shuffle.
+BROADCAST_BUCKETS = 100_000
+
+
+def _sortable_bits(value: Column) -> Column:
+    """The bits of a double as a long that sorts as the double does."""
+    bits = F.reflect(F.lit("java.lang.Double"), F.lit("doubleToLongBits"), value).cast("long")
+    return F.when(bits < 0, bits.bitwiseXOR(F.lit(2**63 - 1))).otherwise(bits)
 
 
 def exact_quantiles(
@@ -115,8 +123,6 @@ def exact_quantiles(
     by: Sequence[str],
     value: str,
     levels: Sequence[float],
-    method: str = "auto",
-    rows_bound: int | None = None,
     weight: str | None = None,
 ) -> DataFrame:
     """Exact quantiles of `value` per `by` group, interpolated at position (m - 1) * q.
@@ -125,89 +131,49 @@ def exact_quantiles(
     (by..., level_index, level, m, quantile). With `weight`, a column of counts, each row
     stands for so many equal values.
 
-    method 'memory' uses Spark's exact `percentile`, which keeps each group's distinct
-    values in one task; 'ranked' works on the range-partitioned table of distinct
-    values and their counts, so no group needs to fit in one task; 'auto' checks the
-    largest group's distinct count first (one approximate pass) and takes 'memory' only
-    when it is far below `IN_MEMORY_DISTINCT_LIMIT`. `rows_bound`, an upper bound on
-    the rows of any group (such as the source table's row count), skips that pass when it
-    already proves the groups small.
+    The order statistics are found digit by digit: a histogram of the first 16 bits of the
+    values tells which bucket holds each wanted place, one of the next 16 bits narrows that
+    bucket, and after four digits the value is known. Values are never sorted, and no task
+    holds more of a group than a histogram of 65,536 buckets.
     """
     by = list(by)
-    if method == "auto" and rows_bound is not None and rows_bound <= IN_MEMORY_DISTINCT_LIMIT // 2:
-        # No group can have more distinct values than the source has rows.
-        method = "memory"
-    if method == "auto":
-        widest = (
-            df.groupBy(*by).agg(F.approx_count_distinct(value, 0.05).alias("_d")).agg(F.max("_d")).first()[0]
+    number = F.col(value).cast("double") + F.lit(0.0)  # the sum turns -0.0 into 0.0
+    values = df.where(F.col(value).isNotNull()).select(*by, number.alias("_v"), (F.col(weight) if weight else F.lit(1)).cast("long").alias("_n"))
+    if not weight:
+        values = values.groupBy(*by, "_v").agg(F.sum("_n").alias("_n"))
+    values = checkpointed(values.withColumn("_bits", _sortable_bits(F.col("_v"))))
+
+    # Places are counted from 0: `at` within the group, `left` within the current bucket.
+    last = (F.col("m") - 1).cast("double")
+    wanted = F.array_distinct(F.array(*[f(last * F.lit(float(q))).cast("long") for q in levels for f in (F.floor, F.ceil)]))
+    group = Window.partitionBy(*by)
+    digit = F.shiftright("_bits", 64 - DIGIT_BITS)
+    counts = values.groupBy(*by, digit.alias("_bucket")).agg(F.sum("_n").alias("_n"), F.max("_v").alias("_v"))
+    counts = counts.withColumn("m", F.sum("_n").over(group))
+    counts = counts.withColumn("_places", F.transform(wanted, lambda at: F.struct(at.alias("at"), at.alias("left"))))
+    buckets = checkpointed(_buckets_with_places(counts, group))
+    few = buckets.count() * 2 * len(levels) <= BROADCAST_BUCKETS
+    for bits in range(2 * DIGIT_BITS, 65, DIGIT_BITS):
+        inside = values.withColumn("_outer", F.shiftright("_bits", 64 - bits + DIGIT_BITS))
+        outer = buckets.select(*by, F.col("_bucket").alias("_outer"), "m", "_places")
+        inside = null_safe_join(inside, F.broadcast(outer) if few else outer, [*by, "_outer"])
+        counts = inside.groupBy(*by, "_outer", F.shiftright("_bits", 64 - bits).alias("_bucket")).agg(
+            F.sum("_n").alias("_n"), F.max("_v").alias("_v"), F.any_value("m").alias("m"), F.any_value("_places").alias("_places")
         )
-        method = "memory" if (widest or 0) <= IN_MEMORY_DISTINCT_LIMIT // 2 else "ranked"
-    if method == "memory":
-        return _quantiles_in_memory(df, by, value, levels, weight)
-    return _quantiles_ranked(df, by, value, levels, weight)
-
-
-def _quantiles_in_memory(df: DataFrame, by: list[str], value: str, levels: Sequence[float], weight: str | None) -> DataFrame:
-    copies = F.col(weight) if weight else F.lit(1).cast("long")
-    agg = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*by)
-        .agg(
-            F.sum(copies).alias("m"),
-            F.percentile(F.col(value).cast("double"), F.array(*[F.lit(float(q)) for q in levels]), copies).alias("_q"),
-        )
-    )
-    lv = F.array(*[F.lit(float(q)) for q in levels])
-    return agg.select(
-        *by,
-        "m",
-        F.posexplode(F.arrays_zip(lv.alias("level"), F.col("_q").alias("quantile"))).alias("level_index", "_z"),
-    ).select(*by, F.col("level_index").cast("int"), "_z.level", "m", "_z.quantile")
-
-
-def _quantiles_ranked(df: DataFrame, by: list[str], value: str, levels: Sequence[float], weight: str | None) -> DataFrame:
-    vals = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*by, value)
-        .agg(F.sum(F.col(weight) if weight else F.lit(1).cast("long")).alias("_n"))
-    )
-    cum, seg = running_totals(vals, by, [F.col(value).asc()], ["_n"])
-    sizes = seg.groupBy(*by).agg(F.sum("tot__n").alias("m"))
-    level_structs = F.array(
-        *[F.struct(F.lit(i).alias("level_index"), F.lit(float(q)).alias("level")) for i, q in enumerate(levels)]
-    )
-    targets = (
-        sizes.select(*by, "m", F.inline(level_structs))
-        .withColumn("_pos", (F.col("m") - 1).cast("double") * F.col("level"))
-        .withColumn("_lo", F.floor("_pos").cast("long"))
-        .withColumn("_hi", F.ceil("_pos").cast("long"))
-    )
-    ranks = targets.select(
-        *by,
-        "level_index",
-        F.explode(
-            F.array(
-                F.struct(F.lit(0).alias("_which"), F.col("_lo").alias("_rank")),
-                F.struct(F.lit(1).alias("_which"), F.col("_hi").alias("_rank")),
-            )
-        ).alias("_t"),
-    ).select(*by, "level_index", "_t._which", "_t._rank")
-    located = null_safe_join(ranks, seg.select(PART, *by, "off__n", "tot__n"), by).where(
-        (F.col("_rank") >= F.col("off__n")) & (F.col("_rank") < F.col("off__n") + F.col("tot__n"))
-    ).select(*by, "level_index", "_which", "_rank", PART)
-    hits = null_safe_join(cum, located, [PART, *by]).where(
-        (F.col("_rank") >= F.col("cum__n") - F.col("_n")) & (F.col("_rank") < F.col("cum__n"))
-    )
-    picked = hits.groupBy(*by, "level_index").agg(
-        F.max(F.when(F.col("_which") == 0, F.col(value))).alias("_vlo"),
-        F.max(F.when(F.col("_which") == 1, F.col(value))).alias("_vhi"),
-    )
-    out = null_safe_join(targets, picked, [*by, "level_index"])
-    frac = F.col("_pos") - F.col("_lo").cast("double")
-    return out.select(
-        *by,
-        F.col("level_index").cast("int"),
-        "level",
-        "m",
-        _interpolate(F.col("_vlo").cast("double"), F.col("_vhi").cast("double"), frac).alias("quantile"),
-    )
+        buckets = _buckets_with_places(counts, Window.partitionBy(*by, "_outer"))
+
+    found = buckets.select(*by, "m", "_v", F.explode("_places.at").alias("at"))
+    found = found.groupBy(*by).agg(F.max("m").alias("m"), F.map_from_entries(F.collect_list(F.struct("at", "_v"))).alias("_value_at")).where("m IS NOT NULL")
+    asked = F.array(*[F.struct(F.lit(i).alias("level_index"), F.lit(float(q)).alias("level")) for i, q in enumerate(levels)])
+    place = last * F.col("level")
+    low, high = (F.element_at("_value_at", f(place).cast("long")) for f in (F.floor, F.ceil))
+    quantile = _interpolate(low, high, place - F.floor(place)).alias("quantile")
+    return found.select(*by, "m", "_value_at", F.inline(asked)).select(*by, "level_index", "level", "m", quantile)
+
+
+def _buckets_with_places(counts: DataFrame, within: WindowSpec) -> DataFrame:
+    """The buckets of a histogram that hold any of its wanted places."""
+    before = F.sum("_n").over(within.orderBy("_bucket")) - F.col("_n")
+    here = F.filter("_places", lambda p: (p["left"] >= F.col("_before")) & (p["left"] < F.col("_before") + F.col("_n")))
+    here = F.transform(here, lambda p: F.struct(p["at"].alias("at"), (p["left"] - F.col("_before")).alias("left")))
+    return counts.withColumn("_before", before).withColumn("_places", here).where(F.size("_places") > 0).drop("_before")

@@ -82,8 +82,7 @@ def _of_feature(stats: dict[str, float | None]) -> Column:
 
 
 def _quantile_table(values: DataFrame, cols: Sequence[str], levels: Sequence[float]) -> dict[str, list[float | None]]:
-    rows = values.count()
-    q = exact_quantiles(values, ["feature"], "value", levels, rows_bound=rows, weight="w").collect()
+    q = exact_quantiles(values, ["feature"], "value", levels, weight="w").collect()
     out: dict[str, list[float | None]] = {c: [None] * len(levels) for c in cols}
     for r in q:
         out[r["feature"]][r["level_index"]] = r["quantile"]

@@ -2,6 +2,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+from churnwise.functions import ordering
 from churnwise.functions.ordering import exact_quantiles, running_totals
 
 
@@ -34,13 +35,36 @@ def test_running_totals_do_not_depend_on_partitioning(spark):
     assert sorted(map(tuple, a.select(*key).collect())) == sorted(map(tuple, b.select(*key).collect()))
 
 
-def test_exact_quantiles_match_numpy_both_ways(spark):
-    df, pdf = _frame(spark)
-    levels = [0.0, 0.01, 0.1, 0.25, 0.3, 0.5, 0.99, 1.0]
-    for method in ("memory", "ranked"):
-        got = exact_quantiles(df, ["g"], "x", levels, method=method).toPandas()
-        for g, grp in pdf.dropna().groupby("g"):
-            exp = np.quantile(grp.x.values, levels)
-            row = got[got.g == g].sort_values("level_index")
-            assert np.allclose(row["quantile"].values, exp, rtol=0, atol=1e-9)
-            assert (row["m"] == len(grp)).all()
+def _check_quantiles(spark, pdf, levels, **options):
+    got = exact_quantiles(spark.createDataFrame(pdf), ["g"], "x", levels, **options).toPandas()
+    for g, grp in pdf.groupby("g", dropna=False):
+        values = np.repeat(grp.x.values, grp.w.values) if options else grp.x.values
+        row = got[got.g.isna() if pd.isna(g) else got.g == g].sort_values("level_index")
+        assert row["quantile"].tolist() == np.quantile(values, levels).tolist()
+        assert (row["m"] == len(values)).all()
+
+
+LEVELS = [0.0, 0.01, 0.1, 0.25, 0.3, 0.5, 0.99, 1.0]
+
+
+def test_exact_quantiles_match_numpy(spark):
+    _, pdf = _frame(spark)
+    _check_quantiles(spark, pdf.dropna(), LEVELS)
+    _check_quantiles(spark, pdf.dropna(), LEVELS, weight="w")
+
+
+def test_exact_quantiles_of_values_that_differ_in_any_digit(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    wide = rng.normal(size=400) * 10.0 ** rng.integers(-300, 300, 400)
+    close = 1 + np.arange(-200, 200) * np.finfo(float).eps
+    odd = [0.0, -0.0, 5e-324, -5e-324, 1e308, -1e308]
+    pdf = pd.DataFrame({"g": ["wide"] * 400 + ["close"] * 400 + [None] * 6, "x": [*wide, *close, *odd], "w": 1})
+    _check_quantiles(spark, pdf, [0.0, 0.2, 0.5, 0.75, 1.0])
+    monkeypatch.setattr(ordering, "BROADCAST_BUCKETS", 0)
+    _check_quantiles(spark, pdf, [0.0, 0.2, 0.5, 0.75, 1.0])
+
+
+def test_exact_quantiles_without_groups_or_values(spark):
+    df = spark.createDataFrame([(1.0,), (None,), (4.0,)], "x double")
+    assert [r["quantile"] for r in exact_quantiles(df, [], "x", [0.5]).collect()] == [2.5]
+    assert exact_quantiles(df.where("x IS NULL"), [], "x", [0.5]).count() == 0
