@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.session import checkpointed
@@ -107,9 +107,9 @@ def _interpolate(lo: Column, hi: Column, frac: Column) -> Column:
 
 
 DIGIT_BITS = 16
-# Up to so many buckets (some 100 bytes each) are broadcast to the value counts; more are
-# joined by a shuffle.
-BROADCAST_BUCKETS = 100_000
+# Up to so many wanted places (some 100 bytes each) are broadcast to the value counts; more
+# are joined by a shuffle.
+BROADCAST_PLACES = 100_000
 
 
 def _sortable_bits(value: Column) -> Column:
@@ -132,9 +132,9 @@ def exact_quantiles(
     stands for so many equal values.
 
     The order statistics are found digit by digit: a histogram of the first 16 bits of the
-    values tells which bucket holds each wanted place, one of the next 16 bits narrows that
-    bucket, and after four digits the value is known. Values are never sorted, and no task
-    holds more of a group than a histogram of 65,536 buckets.
+    values tells which bucket holds each wanted place, and one of the next 16 bits narrows that
+    bucket. This ends when each bucket holds one value, after four digits at most. Values are
+    never sorted, and no task holds more of a group than a histogram of 65,536 buckets.
     """
     by = list(by)
     number = F.col(value).cast("double") + F.lit(0.0)  # the sum turns -0.0 into 0.0
@@ -143,37 +143,35 @@ def exact_quantiles(
         values = values.groupBy(*by, "_v").agg(F.sum("_n").alias("_n"))
     values = checkpointed(values.withColumn("_bits", _sortable_bits(F.col("_v"))))
 
-    # Places are counted from 0: `at` within the group, `left` within the current bucket.
+    # Places are counted from 0: `_at` within the group, `_left` within the bucket found so far.
     last = (F.col("m") - 1).cast("double")
     wanted = F.array_distinct(F.array(*[f(last * F.lit(float(q))).cast("long") for q in levels for f in (F.floor, F.ceil)]))
-    group = Window.partitionBy(*by)
-    digit = F.shiftright("_bits", 64 - DIGIT_BITS)
-    counts = values.groupBy(*by, digit.alias("_bucket")).agg(F.sum("_n").alias("_n"), F.max("_v").alias("_v"))
-    counts = counts.withColumn("m", F.sum("_n").over(group))
-    counts = counts.withColumn("_places", F.transform(wanted, lambda at: F.struct(at.alias("at"), at.alias("left"))))
-    buckets = checkpointed(_buckets_with_places(counts, group))
-    few = buckets.count() * 2 * len(levels) <= BROADCAST_BUCKETS
-    for bits in range(2 * DIGIT_BITS, 65, DIGIT_BITS):
-        inside = values.withColumn("_outer", F.shiftright("_bits", 64 - bits + DIGIT_BITS))
-        outer = buckets.select(*by, F.col("_bucket").alias("_outer"), "m", "_places")
-        inside = null_safe_join(inside, F.broadcast(outer) if few else outer, [*by, "_outer"])
-        counts = inside.groupBy(*by, "_outer", F.shiftright("_bits", 64 - bits).alias("_bucket")).agg(
-            F.sum("_n").alias("_n"), F.max("_v").alias("_v"), F.any_value("m").alias("m"), F.any_value("_places").alias("_places")
+    places = values.groupBy(*by).agg(F.sum("_n").alias("m")).select(*by, "m", F.explode(wanted).alias("_at"))
+    places = checkpointed(places.withColumn("_left", F.col("_at")).withColumn("_bucket", F.lit(0).cast("long")))
+    few = places.count() <= BROADCAST_PLACES
+    for bits in range(DIGIT_BITS, 65, DIGIT_BITS):
+        outer = places.select(*by, F.col("_bucket").alias("_outer"), "m", "_at", "_left")
+        outer = F.broadcast(outer) if few else outer
+        if bits == DIGIT_BITS:
+            inside = values.withColumn("_outer", F.lit(0).cast("long"))
+        else:
+            inside = values.withColumn("_outer", F.shiftright("_bits", 64 - bits + DIGIT_BITS))
+            inside = null_safe_join(inside, outer, [*by, "_outer"], "left_semi")
+        buckets = inside.groupBy(*by, "_outer", F.shiftright("_bits", 64 - bits).alias("_bucket")).agg(
+            F.sum("_n").alias("_n"), F.min("_v").alias("_low"), F.max("_v").alias("_high")
         )
-        buckets = _buckets_with_places(counts, Window.partitionBy(*by, "_outer"))
-
-    found = buckets.select(*by, "m", "_v", F.explode("_places.at").alias("at"))
-    found = found.groupBy(*by).agg(F.max("m").alias("m"), F.map_from_entries(F.collect_list(F.struct("at", "_v"))).alias("_value_at")).where("m IS NOT NULL")
+        before = F.sum("_n").over(Window.partitionBy(*by, "_outer").orderBy("_bucket")) - F.col("_n")
+        held = null_safe_join(buckets.withColumn("_before", before), outer, [*by, "_outer"])
+        held = held.where((F.col("_left") >= F.col("_before")) & (F.col("_left") < F.col("_before") + F.col("_n")))
+        places = checkpointed(held.select(*by, "m", "_at", (F.col("_left") - F.col("_before")).alias("_left"), "_bucket", "_low", "_high"))
+        if places.where("_low < _high").isEmpty():
+            break
+
+    value_at = F.map_from_entries(F.collect_list(F.struct("_at", "_low"))).alias("_value_at")
+    found = places.groupBy(*by).agg(F.max("m").alias("m"), value_at).where("m IS NOT NULL")
     asked = F.array(*[F.struct(F.lit(i).alias("level_index"), F.lit(float(q)).alias("level")) for i, q in enumerate(levels)])
     place = last * F.col("level")
     low, high = (F.element_at("_value_at", f(place).cast("long")) for f in (F.floor, F.ceil))
     quantile = _interpolate(low, high, place - F.floor(place)).alias("quantile")
     return found.select(*by, "m", "_value_at", F.inline(asked)).select(*by, "level_index", "level", "m", quantile)
 
-
-def _buckets_with_places(counts: DataFrame, within: WindowSpec) -> DataFrame:
-    """The buckets of a histogram that hold any of its wanted places."""
-    before = F.sum("_n").over(within.orderBy("_bucket")) - F.col("_n")
-    here = F.filter("_places", lambda p: (p["left"] >= F.col("_before")) & (p["left"] < F.col("_before") + F.col("_n")))
-    here = F.transform(here, lambda p: F.struct(p["at"].alias("at"), (p["left"] - F.col("_before")).alias("left")))
-    return counts.withColumn("_before", before).withColumn("_places", here).where(F.size("_places") > 0).drop("_before")

@@ -60,7 +60,7 @@ def test_exact_quantiles_of_values_that_differ_in_any_digit(spark, monkeypatch):
     odd = [0.0, -0.0, 5e-324, -5e-324, 1e308, -1e308]
     pdf = pd.DataFrame({"g": ["wide"] * 400 + ["close"] * 400 + [None] * 6, "x": [*wide, *close, *odd], "w": 1})
     _check_quantiles(spark, pdf, [0.0, 0.2, 0.5, 0.75, 1.0])
-    monkeypatch.setattr(ordering, "BROADCAST_BUCKETS", 0)
+    monkeypatch.setattr(ordering, "BROADCAST_PLACES", 0)
     _check_quantiles(spark, pdf, [0.0, 0.2, 0.5, 0.75, 1.0])
 
 
