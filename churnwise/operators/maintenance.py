@@ -1,19 +1,21 @@
 """Keeping the scoring history clean and current.
 
 Deduplicating restarted output, validating incoming rows, upserting late labels and
-the latest score per customer, and appending run summaries. Upserts write a new
-version of the table and read back the latest committed one, so a rerun leaves the
-table as it was and a stopped write never becomes the current version.
+the latest score per customer, and appending run summaries. Tables are kept in parts by a
+hash of their key. A change writes the parts that it alters as a new version, and readers take
+each part from the latest committed version that has it. So a rerun leaves the table as it
+was, and a stopped write never becomes current.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.operators import evaluation as ev
+from churnwise.session import checkpointed
 
 SCORE_COLUMNS = ["run_id", "customer_id", "proba_churn", "prediction", "scored_at"]
 
@@ -41,22 +43,89 @@ def committed_versions(spark: SparkSession, path: str) -> list[int]:
     return sorted(out)
 
 
+PARTS = 64
+PART = "key_part"
+
+
+def part_folders(spark: SparkSession, path: str) -> dict[int, str]:
+    """The latest committed folder of each part; empty if the latest version is a whole table."""
+    found: dict[int, str] = {}
+    for version in reversed(committed_versions(spark, path)):
+        fs, folder = _fs(spark, f"{path.rstrip('/')}/v={version}")
+        names = [status.getPath().getName() for status in fs.listStatus(folder)]
+        parts = [int(name.partition("=")[2]) for name in names if name.startswith(f"{PART}=")]
+        if not parts:  # a whole table: nothing before it counts
+            break
+        for part in parts:
+            found.setdefault(part, f"{path.rstrip('/')}/v={version}/{PART}={part}")
+    return found
+
+
 def read_current(spark: SparkSession, path: str) -> DataFrame | None:
     versions = committed_versions(spark, path)
     if not versions:
         return None
-    return spark.read.parquet(f"{path.rstrip('/')}/v={versions[-1]}")
+    folders = part_folders(spark, path)
+    return spark.read.parquet(*(folders.values() or [f"{path.rstrip('/')}/v={versions[-1]}"]))
 
 
-def write_version(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write `df` as the next version of the table at `path` and return it as stored."""
+def _next_version(spark: SparkSession, path: str) -> str:
     versions = committed_versions(spark, path)
-    nxt = (versions[-1] + 1) if versions else 1
-    target = f"{path.rstrip('/')}/v={nxt}"
+    return f"{path.rstrip('/')}/v={versions[-1] + 1 if versions else 1}"
+
+
+def write_version(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write `df` as the next version of the whole table at `path` and return it as stored."""
+    target = _next_version(spark, path)
     df.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 
+def _part_of(keys: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(PARTS)).cast("int")
+
+
+def _change_parts(
+    spark: SparkSession,
+    incoming: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
+    keep_unchanged: bool = True,
+) -> DataFrame:
+    """Merge `incoming` into the parts of the table at `path` that hold its keys.
+
+    `merge` takes the stored rows of those parts and the incoming ones. Other parts are
+    neither read nor written, and with `keep_unchanged` neither are parts written whose rows
+    stay the same.
+    """
+    current = read_current(spark, path)
+    if current is not None:
+        incoming = incoming.select(*[F.col(f.name).cast(f.dataType) for f in current.schema])
+    incoming = checkpointed(incoming)
+    touched = [r[0] for r in incoming.select(_part_of(keys)).distinct().collect()]
+    if not touched:
+        return write_version(spark, incoming, path) if current is None else current
+    folders = part_folders(spark, path)
+    if folders:
+        stored = [folders[part] for part in touched if part in folders]
+        old = spark.read.schema(current.schema).parquet(*stored) if stored else incoming.limit(0)
+    else:
+        old = incoming.limit(0) if current is None else current
+    merged = merge(old, incoming).select(*incoming.columns).withColumn(PART, _part_of(keys))
+    if keep_unchanged and folders:
+        merged = checkpointed(merged)
+        old = old.withColumn(PART, _part_of(keys))
+        differences = merged.exceptAll(old).select(PART).union(old.exceptAll(merged).select(PART))
+        altered = [r[0] for r in differences.distinct().collect()]
+        if not altered:
+            return current
+        merged = merged.where(F.col(PART).isin(altered))
+    # Rebalancing gives each part few files, and splits parts that are large.
+    merged.hint("rebalance", F.col(PART)).write.mode("overwrite").partitionBy(PART).parquet(_next_version(spark, path))
+    return read_current(spark, path)
+
+
 def upsert(
     spark: SparkSession,
     incoming: DataFrame,
@@ -68,26 +137,19 @@ def upsert(
     """Merge `incoming` into the table at `path`: one row per key, the row with the
     largest `prefer` tuple wins. Applying the same rows again changes nothing.
 
-    With `keep_unchanged`, a merge that changes no row writes no new version.
+    Only parts of the table that hold incoming keys are read and written. With
+    `keep_unchanged`, a merge that changes no row writes no new version.
     """
-    current = read_current(spark, path)
-    rows = incoming if current is None else current.unionByName(incoming.select(*current.columns))
-    others = [c for c in rows.columns if c not in keys]
-    if others:
-        merged = rows.groupBy(*keys).agg(
-            F.max_by(F.struct(*others), F.struct(*prefer, *others)).alias("_row")
-        ).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others])
-        merged = merged.select(*rows.columns)
-    else:
-        merged = rows.dropDuplicates()
-    if (
-        keep_unchanged
-        and current is not None
-        and merged.exceptAll(current).limit(1).count() == 0
-        and current.exceptAll(merged).limit(1).count() == 0
-    ):
-        return current
-    return write_version(spark, merged, path)
+
+    def merge(old: DataFrame, new: DataFrame) -> DataFrame:
+        rows = old.unionByName(new)
+        others = [c for c in rows.columns if c not in keys]
+        if not others:
+            return rows.dropDuplicates()
+        best = F.max_by(F.struct(*others), F.struct(*prefer, *others)).alias("_row")
+        return rows.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others])
+
+    return _change_parts(spark, incoming, path, keys, merge, keep_unchanged)
 
 
 # --- scored output -----------------------------------------------------------------
@@ -232,18 +294,17 @@ def run_log(runs: DataFrame, scored: DataFrame, outcomes: DataFrame, threshold:
 def put_rows(spark: SparkSession, rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
     """Put `rows` into the history at `path` in place of all its rows with the same keys.
 
-    Returns the whole history. Rows of other keys stay. A rerun with equal rows, or with
-    none, writes nothing.
+    Returns the whole history. Rows of other keys stay, and only parts of the history whose
+    rows change are written. A rerun with equal rows, or with none, writes nothing.
     """
-    current = read_current(spark, path)
-    if current is None:
-        return write_version(spark, rows, path) if rows.limit(1).count() else rows
-    rows = rows.select(*current.columns)
-    replaced = current.join(rows.select(*keys).distinct(), list(keys), "left_semi").select(*current.columns)
-    if rows.exceptAll(replaced).limit(1).count() == 0 and replaced.exceptAll(rows).limit(1).count() == 0:
-        return current
-    others = current.join(rows.select(*keys).distinct(), list(keys), "left_anti").select(*current.columns)
-    return write_version(spark, others.unionByName(rows), path)
+
+    def merge(old: DataFrame, new: DataFrame) -> DataFrame:
+        return old.join(new.select(*keys).distinct(), list(keys), "left_anti").select(*new.columns).unionByName(new)
+
+    if rows.isEmpty():
+        current = read_current(spark, path)
+        return rows if current is None else current
+    return _change_parts(spark, rows, path, keys, merge)
 
 
 def segment_metric_rows(segments: DataFrame, by: str = "run_id") -> DataFrame:

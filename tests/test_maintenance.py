@@ -36,3 +36,39 @@ def test_upsert_is_idempotent_and_order_free(spark, tmp_path):
     other = str(tmp_path / "u")
     mt.upsert(spark, b, other, ["k"], ["t"])
     assert sorted(map(tuple, mt.upsert(spark, a, other, ["k"], ["t"]).collect())) == first
+
+
+def _log(spark, runs, status):
+    return spark.createDataFrame([(r, status) for r in runs], "run_id string, status string")
+
+
+def test_a_new_run_writes_only_its_part_of_the_history(spark, tmp_path):
+    path = str(tmp_path / "log")
+    runs = [f"run{i}" for i in range(200)]
+    mt.put_rows(spark, _log(spark, runs, "succeeded"), path, ["run_id"])
+    before = mt.part_folders(spark, path)
+    for _ in range(2):  # the rerun changes nothing
+        got = mt.put_rows(spark, _log(spark, ["run7", "new"], "running"), path, ["run_id"])
+        assert dict(map(tuple, got.collect())) == {r: "succeeded" for r in runs} | {"run7": "running", "new": "running"}
+        assert mt.committed_versions(spark, path) == [1, 2]
+    after = mt.part_folders(spark, path)
+    assert 1 <= sum(after[part] != before.get(part) for part in after) <= 2
+
+
+def test_an_upsert_takes_over_a_table_stored_whole_and_ignores_stopped_writes(spark, tmp_path):
+    path = str(tmp_path / "t")
+    rows = spark.createDataFrame([(i, 1) for i in range(100)], "k long, t long")
+    mt.write_version(spark, rows, path)
+    stopped = tmp_path / "t" / "v=9" / "key_part=3"  # without the mark of a finished write
+    stopped.mkdir(parents=True)
+    for t in (2, 3):
+        got = mt.upsert(spark, spark.createDataFrame([(5, t)], "k int, t int"), path, ["k"], ["t"])
+        assert dict(map(tuple, got.collect())) == {i: 1 for i in range(100)} | {5: t}
+
+
+def test_an_upsert_without_rows_leaves_a_readable_table(spark, tmp_path):
+    path = str(tmp_path / "t")
+    rows = spark.createDataFrame([(1, 1)], "k long, t long")
+    assert mt.upsert(spark, rows.limit(0), path, ["k"], ["t"]).count() == 0
+    assert mt.read_current(spark, path).columns == ["k", "t"]
+    assert mt.upsert(spark, rows, path, ["k"], ["t"]).count() == 1
