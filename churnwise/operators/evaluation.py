@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from churnwise.functions.columns import ratio
 from churnwise.functions.ordering import exact_quantiles, null_safe_join, running_totals
+from churnwise.session import checkpointed
 
 P_COL = "p"
 Y_COL = "y"
@@ -83,6 +84,57 @@ def labelled_scores(
     return out.withColumn(P_COL, F.col("proba_churn")).withColumn(Y_COL, F.col("churn"))
 
 
+def labels_known_after(pairs: DataFrame, outcomes: DataFrame, days: Sequence[int]) -> DataFrame:
+    """(run_id, customer_id, days, known, final) for distinct (run_id, customer_id, finished_at) `pairs`.
+
+    `known` is the customer's label by the outcomes seen up to so many days after the run
+    finished, and `final` the one by all outcomes; null without any. Outcomes and questions are
+    put in order by customer and week, so that one customer's long history is many tasks' work.
+    """
+    never = F.lit("9999-12-31 00:00:00").cast("timestamp_ntz")
+    asked = F.array(
+        *[F.struct(F.lit(d).alias("days"), (F.col("finished_at") + F.make_dt_interval(F.lit(d))).alias("at")) for d in days],
+        F.struct(F.lit(None).cast("int").alias("days"), never.alias("at")),
+    )
+    questions = pairs.select("customer_id", "run_id", F.inline(asked))
+    seen = outcomes.where("churn IS NOT NULL").select("customer_id", F.col("observed_at").alias("at"), "churn").distinct()
+    seen = seen.withColumn("label", F.struct("at", "churn")).drop("churn")
+    rows = questions.unionByName(seen, allowMissingColumns=True).withColumn("week", F.date_trunc("week", "at"))
+    weeks = seen.groupBy("customer_id", F.date_trunc("week", "at").alias("week")).agg(F.max("label").alias("label"))
+    weeks = weeks.unionByName(questions.select("customer_id", F.date_trunc("week", "at").alias("week")).distinct(), allowMissingColumns=True)
+    weeks = weeks.groupBy("customer_id", "week").agg(F.max("label").alias("label"))
+    before = Window.partitionBy("customer_id").orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
+    weeks = weeks.select("customer_id", "week", F.max("label").over(before).alias("earlier"))
+    # Without a frame, an ordered window takes in the rows of the same time.
+    latest = F.max("label").over(Window.partitionBy("customer_id", "week").orderBy("at"))
+    answers = rows.withColumn("latest", latest).where("run_id IS NOT NULL").join(weeks, ["customer_id", "week"])
+    answers = answers.withColumn("known", F.coalesce("latest", "earlier")["churn"])
+    found = answers.groupBy("run_id", "customer_id").agg(
+        F.max(F.when(F.col("days").isNull(), F.col("known"))).alias("final"),
+        *[F.max(F.when(F.col("days") == d, F.col("known"))).alias(f"known_{d}") for d in days],
+    )
+    each = F.array(*[F.struct(F.lit(d).alias("days"), F.col(f"known_{d}").alias("known")) for d in days])
+    return found.select("run_id", "customer_id", "final", F.inline(each))
+
+
+def metric_maturity(scored: DataFrame, runs: DataFrame, outcomes: DataFrame, days: Sequence[int] = (7, 30, 90)) -> DataFrame:
+    """Each finished run's ranking metrics with the labels known after so many days.
+
+    (run_id, days, scores, labelled, revised, roc_auc, pr_auc); `revised` counts the labelled
+    scores whose label later outcomes turned round.
+    """
+    finished = runs.where("finished_at IS NOT NULL").select("run_id", "finished_at")
+    scores = kept_scores(scored, runs).join(finished, "run_id")
+    labels = labels_known_after(scores.select("run_id", "customer_id", "finished_at").distinct(), outcomes, days)
+    rows = scores.join(labels, ["run_id", "customer_id"]).select("run_id", "days", F.col("proba_churn").alias(P_COL), F.col("known").alias(Y_COL), "final")
+    rows = checkpointed(rows)
+    counts = rows.groupBy("run_id", "days").agg(
+        F.count(F.lit(1)).alias("scores"), F.count(Y_COL).alias("labelled"), F.count_if(F.col(Y_COL) != F.col("final")).alias("revised")
+    )
+    ranked = ranking_metrics(threshold_table(rows.where(F.col(Y_COL).isNotNull()), ["run_id", "days"]), ["run_id", "days"])
+    return counts.join(ranked.drop("ks"), ["run_id", "days"], "left")
+
+
 # --- threshold table and ranking metrics ----------------------------------------
 
 

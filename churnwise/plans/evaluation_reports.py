@@ -57,6 +57,38 @@ SELECT run_id, tn, fp, fn, tp, accuracy, precision, recall,
 FROM m
 """
 
+METRIC_MATURITY_SQL = """
+WITH s AS (
+  SELECT DISTINCT s.run_id, s.customer_id, s.proba_churn AS p, s.prediction, s.scored_at, r.finished_at
+  FROM scored_rows s JOIN scoring_runs r ON s.run_id = r.run_id
+  WHERE r.status = 'succeeded' AND r.finished_at IS NOT NULL AND s.proba_churn IS NOT NULL
+),
+k AS (
+  SELECT q.run_id, q.customer_id, d.days,
+    arg_max(o.churn, epoch_us(o.observed_at) * 2 + o.churn) AS final,
+    arg_max(o.churn, epoch_us(o.observed_at) * 2 + o.churn) FILTER (WHERE o.observed_at <= q.finished_at + to_hours(24 * d.days)) AS y
+  FROM (SELECT DISTINCT run_id, customer_id, finished_at FROM s) q
+  CROSS JOIN (SELECT unnest([7, 30, 90]) AS days) d
+  LEFT JOIN churn_outcomes o ON o.customer_id = q.customer_id AND o.churn IS NOT NULL
+  GROUP BY ALL
+),
+l AS (SELECT s.run_id, k.days, s.p, k.y, k.final FROM s JOIN k USING (run_id, customer_id)),
+t AS (SELECT run_id, days, p, sum(y) AS pos, sum(1 - y) AS neg FROM l WHERE y IS NOT NULL GROUP BY ALL),
+c AS (
+  SELECT *, sum(pos) OVER w AS tp, sum(neg) OVER w AS fp, sum(pos) OVER g AS n_pos, sum(neg) OVER g AS n_neg
+  FROM t WINDOW w AS (PARTITION BY run_id, days ORDER BY p DESC), g AS (PARTITION BY run_id, days)
+),
+m AS (
+  SELECT run_id, days,
+    CASE WHEN min(n_pos) > 0 AND min(n_neg) > 0 THEN sum(neg * (tp - pos / 2)) / min(n_pos) / min(n_neg) END AS roc_auc,
+    CASE WHEN min(n_pos) > 0 THEN sum(pos / n_pos * tp / (tp + fp)) END AS pr_auc
+  FROM c GROUP BY ALL
+)
+SELECT n.*, m.roc_auc, m.pr_auc
+FROM (SELECT run_id, days, count(*) AS scores, count(y) AS labelled, count(*) FILTER (WHERE y <> final) AS revised FROM l GROUP BY ALL) n
+LEFT JOIN m USING (run_id, days)
+"""
+
 BRIER_BY_RUN_SQL = "WITH " + LABELLED_SCORES_SQL + """
 SELECT run_id, avg((p - y) * (p - y)) AS brier FROM ls GROUP BY run_id
 """
@@ -326,3 +358,8 @@ def score_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     missing = customers.where("delivered AND NOT scored").select("run_id", "customer_id", "late")
     missing.write.mode("overwrite").partitionBy("run_id").parquet(folder)
     return mt.reconciliation_counts(customers, runs)
+
+
+def metric_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's ranking metrics with the outcomes known 7, 30 and 90 days after it finished."""
+    return ev.metric_maturity(scored_rows(spark, data_dir), scoring_runs(spark, data_dir), churn_outcomes(spark, data_dir))
