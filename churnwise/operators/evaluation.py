@@ -43,14 +43,16 @@ def current_labels(outcomes: DataFrame, customer: str = "customer_id") -> DataFr
 CUSTOMER_PARTS = 16
 
 
-def join_by_customer(scores: DataFrame, customers: DataFrame, how: str = "inner") -> DataFrame:
+def join_by_customer(
+    scores: DataFrame, customers: DataFrame, how: str = "inner", spread_by: Sequence[str] = ("run_id", "scored_at", "proba_churn")
+) -> DataFrame:
     """`scores` joined to the one row that `customers` has for each customer.
 
-    Each customer's scores are dealt over CUSTOMER_PARTS keys and the customer's row is
-    repeated for each, so that an account with a large share of all scores is spread over
-    many tasks, whatever else is planned around the join.
+    Each customer's scores are dealt over CUSTOMER_PARTS keys, by a hash of `spread_by`, and
+    the customer's row is repeated for each, so that an account with a large share of all
+    scores is spread over many tasks, whatever else is planned around the join.
     """
-    part = F.pmod(F.xxhash64("run_id", "scored_at", "proba_churn"), F.lit(CUSTOMER_PARTS)).cast("int")
+    part = F.pmod(F.xxhash64(*spread_by), F.lit(CUSTOMER_PARTS)).cast("int")
     repeated = customers.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(CUSTOMER_PARTS - 1))))
     return scores.withColumn("_part", part).join(repeated, ["customer_id", "_part"], how).drop("_part")
 
@@ -227,6 +229,13 @@ def confusion_metrics(labelled: DataFrame, by: Sequence[str], threshold: float =
     )
 
 
+def cross_entropy(clip: float = 1e-6) -> Column:
+    """Natural-logarithm loss of one labelled score, clipped to [clip, 1 - clip]."""
+    y = F.col(Y_COL).cast("double")
+    q = F.least(F.greatest(F.col(P_COL).cast("double"), F.lit(clip)), F.lit(1.0 - clip))
+    return -(y * F.log(q) + (F.lit(1.0) - y) * F.log(F.lit(1.0) - q))
+
+
 def probability_losses(labelled: DataFrame, by: Sequence[str], clip: float = 1e-6) -> DataFrame:
     """(by..., brier, log_loss): mean squared error and cross-entropy of the scores.
 
@@ -235,11 +244,7 @@ def probability_losses(labelled: DataFrame, by: Sequence[str], clip: float = 1e-
     by = list(by)
     p = F.col(P_COL).cast("double")
     y = F.col(Y_COL).cast("double")
-    q = F.least(F.greatest(p, F.lit(clip)), F.lit(1.0 - clip))
-    return labelled.groupBy(*by).agg(
-        F.avg(F.pow(p - y, 2)).alias("brier"),
-        (-F.avg(y * F.log(q) + (F.lit(1.0) - y) * F.log(F.lit(1.0) - q))).alias("log_loss"),
-    )
+    return labelled.groupBy(*by).agg(F.avg(F.pow(p - y, 2)).alias("brier"), F.avg(cross_entropy(clip)).alias("log_loss"))
 
 
 def lift_at_k(labelled: DataFrame, by: Sequence[str], k: float = 0.1, key: str = "customer_id",
@@ -395,6 +400,42 @@ def cumulative_gains(labelled: DataFrame, by: Sequence[str], key: str = "custome
     )
 
 
+CURVE_CELLS = 500
+
+
+def thin_curve(points: DataFrame, by: Sequence[str], cells: int = CURVE_CELLS) -> DataFrame:
+    """At most 2 * `cells` of each curve's points, numbered from 1: (by..., point, x, y).
+
+    `points` has (by..., position, x, y), where x is in [0, 1] and never falls with the
+    position. The first and last point of each of the equal `cells` of x are kept, so whole
+    steps between cells stay as they are. Within a cell, the area under the curve changes by at
+    most the cell's width times the range of its y. These ranges add up to 1 at most for a
+    curve that never falls. With 500 cells the area changes by at most 0.002 for ROC and gains
+    curves, and 0.01 for precision-recall curves.
+    """
+    by = list(by)
+    at = F.struct("position", "x", "y")
+    cell = F.least(F.floor(F.col("x") * cells), F.lit(cells - 1))
+    ends = points.groupBy(*by, cell.alias("_cell")).agg(F.min(at).alias("_first"), F.max(at).alias("_last"))
+    kept = ends.select(*by, F.inline(F.array_distinct(F.array("_first", "_last"))))
+    number = F.row_number().over(Window.partitionBy(*by).orderBy("position"))
+    return kept.select(*by, number.alias("point"), "x", "y")
+
+
+def chart_curves(labelled: DataFrame, by: Sequence[str]) -> DataFrame:
+    """ROC, precision-recall and gains curves thinned for a chart: (by..., curve, point, x, y).
+
+    `curve` is 'roc' (false against true positive rate), 'pr' (recall against precision, from
+    the end point at recall 0) or 'gains' (share of customers against share of churners).
+    """
+    by = list(by)
+    roc = roc_curve(labelled, by).select(*by, F.lit("roc").alias("curve"), F.col("point").cast("double").alias("position"), F.col("fpr").alias("x"), F.col("tpr").alias("y"))
+    falling = F.coalesce(-F.col("threshold"), F.lit(float("-inf")))
+    pr = pr_curve(labelled, by).select(*by, F.lit("pr").alias("curve"), falling.alias("position"), F.col("recall").alias("x"), F.col("precision").alias("y"))
+    gains = cumulative_gains(labelled, by).select(*by, F.lit("gains").alias("curve"), F.col("rank").cast("double").alias("position"), F.col("population").alias("x"), F.col("gain").alias("y"))
+    return thin_curve(roc.unionByName(pr).unionByName(gains), [*by, "curve"])
+
+
 # --- segments ---------------------------------------------------------------------
 
 
@@ -505,6 +546,32 @@ def segment_by_score(labelled: DataFrame, by: Sequence[str], n_segments: int = 1
     return score_segments(labelled, by, edges)
 
 
+def error_slices(labelled: DataFrame, by: str, features: Sequence[str], min_share: float = 0.01) -> DataFrame:
+    """Log loss of every group of scores that share the value of one feature, or of two.
+
+    Returns (by, feature_1, value_1, feature_2, value_2, n, avg_proba, actual_rate, log_loss,
+    excess), where `excess` is the log loss above that of all scores of the same `by`. Slices
+    under `min_share` of its scores are left out. `features` hold text; NULL is a value like
+    any other. For one feature, feature_2 and value_2 are NULL.
+    """
+    features = sorted(features)
+    none = F.lit(None).cast("string")
+
+    def member(one: str, two: str | None = None) -> Column:
+        second = (F.lit(two), F.col(two)) if two else (none, none)
+        return F.struct(F.lit(one).alias("feature_1"), F.col(one).alias("value_1"), second[0].alias("feature_2"), second[1].alias("value_2"))
+
+    pairs = [member(a, b) for i, a in enumerate(features) for b in features[i + 1 :]]
+    rows = labelled.withColumn("_loss", cross_entropy())
+    whole = rows.groupBy(by).agg(F.count(F.lit(1)).alias("_all"), F.avg("_loss").alias("_mean_loss"))
+    keys = [by, "feature_1", "value_1", "feature_2", "value_2"]
+    slices = rows.select(by, P_COL, Y_COL, "_loss", F.inline(F.array(*[member(f) for f in features], *pairs))).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(P_COL).alias("avg_proba"), F.avg(F.col(Y_COL).cast("double")).alias("actual_rate"), F.avg("_loss").alias("log_loss")
+    )
+    kept = null_safe_join(slices, whole, [by]).where(F.col("n") >= F.lit(min_share) * F.col("_all"))
+    return kept.select(*keys, "n", "avg_proba", "actual_rate", "log_loss", (F.col("log_loss") - F.col("_mean_loss")).alias("excess"))
+
+
 # --- approximate ranking metrics ----------------------------------------------------
 
 

@@ -314,3 +314,22 @@ def segment_metric_rows(segments: DataFrame, by: str = "run_id") -> DataFrame:
     out = segments.select(by, F.col("segment").cast("string").alias("segment"), F.inline(items))
     return out.where(F.col("value").isNotNull())
 
+
+# --- training tables ---------------------------------------------------------------
+
+
+def labelled_history(batches: DataFrame, outcomes: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Each customer's newest feature rows from before the first outcome, with the current label.
+
+    (customer_id, batch_id, received_at, outcome_at, features..., churn). Rows received at or
+    after the first outcome know too much and are left out, as are customers without others. A
+    corrected outcome changes the label, not the time. Rows that share the newest time are all
+    kept, equal ones once.
+    """
+    first = outcomes.where(F.col("churn").isNotNull()).groupBy("customer_id").agg(F.min("observed_at").alias("outcome_at"))
+    customers = first.join(ev.current_labels(outcomes).select("customer_id", "churn"), "customer_id")
+    times = batches.select("customer_id", "received_at").distinct()
+    before = ev.join_by_customer(times, customers, spread_by=["received_at"]).where("received_at < outcome_at")
+    newest = before.groupBy("customer_id").agg(F.max("received_at").alias("received_at"), F.first("outcome_at").alias("outcome_at"), F.first("churn").alias("churn"))
+    rows = batches.select("customer_id", "batch_id", "received_at", *features).join(newest, ["customer_id", "received_at"])
+    return rows.select("customer_id", "batch_id", "received_at", "outcome_at", *features, "churn").distinct()

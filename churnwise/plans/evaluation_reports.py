@@ -10,9 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnwise import schema
+from churnwise.functions.columns import value_text
 from churnwise.operators import decisions as dec
 from churnwise.operators import evaluation as ev
 from churnwise.operators import maintenance as mt
+from churnwise.operators.recalibration import recalibrate
+from churnwise.operators.roles import collect_roles, infer_roles
 from churnwise.session import output_folder, source_key
 from churnwise.sources.tables import churn_outcomes, read_table, scored_rows, scoring_runs
 from churnwise.sources.writers import materialize
@@ -363,3 +367,49 @@ def score_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def metric_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's ranking metrics with the outcomes known 7, 30 and 90 days after it finished."""
     return ev.metric_maturity(scored_rows(spark, data_dir), scoring_runs(spark, data_dir), churn_outcomes(spark, data_dir))
+
+
+def chart_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC, precision-recall and gains curves of each run, thinned to at most 1,000 points each."""
+    return ev.chart_curves(materialize(labelled(spark, data_dir)), RUN)
+
+
+def monitor_scored_files(files: DataFrame, runs: DataFrame) -> DataFrame:
+    """Metrics of each scored text file from `read_scored_files`, and which one is the latest.
+
+    Returns (file, run_id, separator, n_rows, labelled_rows, status, roc_auc, pr_auc, log_loss,
+    latest). A file without a row that has both score and label is 'skipped', others are
+    'monitored'. The latest is the monitored file whose run finished last; runs without an end
+    come first, and at equal times the larger run_id wins.
+    """
+    files = materialize(files)
+    both = F.col(ev.P_COL).isNotNull() & F.col(ev.Y_COL).isNotNull()
+    counts = files.groupBy("file").agg(
+        F.max("run_id").alias("run_id"), F.first("separator").alias("separator"), F.count(F.lit(1)).alias("n_rows"), F.count_if(both).alias("labelled_rows")
+    )
+    usable = files.where(both)
+    ranked = ev.ranking_metrics(ev.threshold_table(usable, ["file"]), ["file"]).drop("ks")
+    losses = ev.probability_losses(usable, ["file"]).drop("brier")
+    found = materialize(counts.join(ranked, "file", "left").join(losses, "file", "left"))
+    ended = found.where("labelled_rows > 0").join(runs.select("run_id", "finished_at"), "run_id", "left")
+    latest = ended.agg(F.max(F.struct("finished_at", "run_id", "file"))["file"].alias("file")).withColumn("latest", F.lit(True))
+    return found.join(F.broadcast(latest), "file", "left").select(
+        "file", "run_id", "separator", "n_rows", "labelled_rows",
+        F.when(F.col("labelled_rows") > 0, "monitored").otherwise("skipped").alias("status"),
+        "roc_auc", "pr_auc", "log_loss", F.coalesce("latest", F.lit(False)).alias("latest"),
+    )
+
+
+def recalibrated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model version's scores with their churn rate and the corrected probability."""
+    found = recalibrate(labelled(spark, data_dir, ["model_version"]), "model_version")
+    return found.withColumnRenamed(ev.P_COL, "proba_churn")
+
+
+def error_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer groups, by one or two categorical features, with the log loss of each model version on them."""
+    subscribers = read_table(spark, data_dir, "subscribers")
+    features = collect_roles(infer_roles(subscribers, schema.SUBSCRIBER_COLUMNS)).categorical
+    customers = subscribers.select("customer_id", *[value_text(subscribers, f).alias(f) for f in features]).dropDuplicates(["customer_id"])
+    rows = ev.join_by_customer(labelled(spark, data_dir, ["model_version"]), customers)
+    return ev.error_slices(materialize(rows.select("model_version", ev.P_COL, ev.Y_COL, *features)), "model_version", features)

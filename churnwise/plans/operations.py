@@ -40,6 +40,19 @@ SELECT customer_id, run_id, proba_churn, CAST(prediction AS INTEGER) AS predicti
 ) WHERE rn = 1
 """
 
+# Newest feature rows from before each customer's first outcome, in DuckDB SQL.
+TRAINING_SET_SQL = """
+WITH o AS (
+  SELECT customer_id, min(observed_at) AS outcome_at, CAST(arg_max(churn, (observed_at, churn)) AS INTEGER) AS label
+  FROM churn_outcomes WHERE churn IS NOT NULL GROUP BY customer_id
+),
+b AS (
+  SELECT *, rank() OVER (PARTITION BY customer_id ORDER BY received_at DESC) AS age
+  FROM incoming_batches JOIN o USING (customer_id) WHERE received_at < outcome_at
+)
+SELECT DISTINCT * EXCLUDE (churn, label, age), label AS churn FROM b WHERE age = 1
+"""
+
 
 def _state(spark: SparkSession, data_dir: str, name: str) -> str:
     return output_folder(spark, name, source_key(data_dir))
@@ -194,3 +207,13 @@ def segment_metrics_long(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = mt.segment_metric_rows(ev.segment_by_score(lab, ["run_id"]))
     history = mt.put_rows(spark, rows, _state(spark, data_dir, "segment_history"), ["run_id"])
     return history.join(lab.select("run_id").distinct(), "run_id", "left_semi").select("run_id", "segment", "metric", "value")
+
+
+def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next training table, from late outcomes and the newest features known before them.
+
+    It is written as a new version in the shared folder, which then counts as the current one.
+    """
+    batches = read_table(spark, data_dir, "incoming_batches")
+    rows = mt.labelled_history(batches, churn_outcomes(spark, data_dir), schema.FEATURES)
+    return mt.write_version(spark, rows, _state(spark, data_dir, "training_set"))
