@@ -1,6 +1,6 @@
 import numpy as np
 
-from churnwise.llm.vector_search import top_k
+from churnwise.llm.vector_search import Annuli, scores_to_reach, squared_norms, top_k
 
 
 def brute_force(rows, k, scale):
@@ -38,3 +38,27 @@ def test_odd_rows(spark):
     assert [(r.query_id, r.vec_id) for r in top_k(vectors, vectors).orderBy("query_id").collect()] == [(0, 3), (3, 0)]
     assert top_k(vectors.limit(0), vectors).count() == 0
     assert top_k(vectors, vectors.limit(0)).count() == 0
+
+
+def test_queries_reach_few_annuli_of_clustered_vectors(spark):
+    rng = np.random.default_rng(4)
+    centres = rng.normal(size=(16, 8)) * 1000
+    centres *= 3000 / np.sqrt(squared_norms(centres))[:, None]
+    data = (centres[np.arange(3200) % 16] + rng.normal(size=(3200, 8)) * 20).astype(np.int64)
+    annuli = Annuli(data[:16], data[:800])
+    near, distance = annuli.nearest(data)
+    place = annuli.of(near, distance)
+    annuli.measure(spark.createDataFrame(list(zip(place.tolist(), distance.tolist(), squared_norms(data).tolist())), "annulus int, distance double, norm double"))
+    ids = np.arange(0, 3200, 10)
+    floor = scores_to_reach(ids, data[ids], 10, np.arange(800), data[:800])
+    reach = annuli.within_reach(data[ids], floor)
+    scores = data[ids] @ data.T
+    for row, column in zip(*np.nonzero(scores >= floor[:, None])):
+        assert reach[row, place[column]]
+    assert reach.mean() < 0.15
+
+
+def test_no_cross_join(spark):
+    vectors = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(20)], "vec_id long, embedding array<float>")
+    plan = top_k(vectors, vectors)._jdf.queryExecution().toString()
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
