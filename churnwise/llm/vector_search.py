@@ -220,6 +220,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int = 1024
     index = filed.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(cells, CELL_SCHEMA)
     asked = queries.dropDuplicates(["vec_id"]).mapInPandas(file_vectors, KEYED_SCHEMA)
     blocks = asked.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(query_blocks, BLOCK_SCHEMA)
-    found = index.join(blocks, "annulus").mapInPandas(search, SCORE_SCHEMA)
+    # Blocks repeat for each annulus: small when compressed, yet too large to broadcast.
+    found = index.join(blocks.hint("merge"), "annulus").mapInPandas(search, SCORE_SCHEMA)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
