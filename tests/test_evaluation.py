@@ -92,3 +92,11 @@ def test_gains_and_calibration(spark):
     assert gains[-1]["gain"] == 1.0 and gains[-1]["population"] == 1.0
     cal = {r["bin"]: r["n"] for r in ev.calibration_curve(df, ["run_id"]).collect()}
     assert cal == {10: 1, 9: 1, 8: 1, 7: 2, 5: 1, 4: 1, 3: 1, 2: 1, 1: 1}
+
+
+def test_customers_repeated_for_a_join_are_not_broadcast(spark):
+    scores = spark.createDataFrame([("r", 1, 0.2, 0), ("r", 1, 0.4, 1), ("r", 2, 0.6, 1)], "run_id string, customer_id long, proba_churn double, scored_at int")
+    customers = spark.createDataFrame([(1, 0), (2, 1)], "customer_id long, churn int")
+    joined = ev.join_by_customer(scores, customers)
+    assert sorted((r["proba_churn"], r["churn"]) for r in joined.collect()) == [(0.2, 0), (0.4, 0), (0.6, 1)]
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
