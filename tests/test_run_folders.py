@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from churnwise.plans import evaluation_reports
+from churnwise.plans import evaluation_reports, operations
 from churnwise.session import output_folder, source_key
 
 T0 = dt.datetime(2026, 1, 1)
@@ -40,3 +40,9 @@ def test_missing_customers_of_a_run_are_one_file(spark, tables):
     assert {r["run_id"]: (r["batch_customers"], r["scored_customers"], r["missing"]) for r in got} == {r: (40, 20, 20) for r in RUNS}
     folder = output_folder(spark, "missing_customers", source_key(tables))
     assert files_by_folder(folder) == {f"run_id={r}": 1 for r in RUNS}
+
+
+def test_scored_rows_of_a_run_are_one_file(spark, tables):
+    got = operations.write_scored(spark, tables).collect()
+    assert dict(map(tuple, got)) == {r: 20 for r in RUNS}
+    assert files_by_folder(output_folder(spark, "predictions", source_key(tables))) == {f"run={r}": 1 for r in RUNS}
