@@ -17,6 +17,7 @@ from churnwise.operators import drift
 from churnwise.operators import maintenance as mt
 from churnwise.operators.models import FittedChurnModel
 from churnwise.sources import batch_files
+from churnwise.sources.writers import gathered
 
 
 def _run(query_builder, checkpoint: str, timeout_s: int | None = None) -> None:
@@ -54,7 +55,7 @@ def stream_scores(
     """
     rows = landed(spark, source, schema, files_per_trigger)
     scored = model.score(rows, ["batch_id", "customer_id", "received_at"])
-    _run(scored.writeStream.format("parquet").option("path", output).partitionBy("batch_id"), checkpoint)
+    _run(gathered(scored, "batch_id").writeStream.format("parquet").option("path", output).partitionBy("batch_id"), checkpoint)
     # The schema keeps Spark from reading the folder names of batch_id as dates.
     return spark.read.schema(scored.schema).parquet(output).select("batch_id", "customer_id", "received_at", "proba_churn", "prediction")
 

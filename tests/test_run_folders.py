@@ -5,9 +5,11 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from churnwise.plans import evaluation_reports, operations
 from churnwise.session import output_folder, source_key
+from churnwise.streaming import jobs
 
 T0 = dt.datetime(2026, 1, 1)
 RUNS = [f"r{i}" for i in range(5)]
@@ -46,3 +48,16 @@ def test_scored_rows_of_a_run_are_one_file(spark, tables):
     got = operations.write_scored(spark, tables).collect()
     assert dict(map(tuple, got)) == {r: 20 for r in RUNS}
     assert files_by_folder(output_folder(spark, "predictions", source_key(tables))) == {f"run={r}": 1 for r in RUNS}
+
+
+def test_streamed_scores_of_a_batch_are_one_file(spark, tables, tmp_path):
+    class Model:
+        def score(self, rows, keep):
+            return rows.select(*keep, F.lit(0.25).alias("proba_churn"), F.lit(0).alias("prediction"))
+
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    batches = spark.read.parquet(f"{tables}/incoming_batches.parquet")
+    batches.repartition(4).write.parquet(landing)
+    got = jobs.stream_scores(spark, landing, batches.schema, Model(), out, str(tmp_path / "progress"), files_per_trigger=4)
+    assert got.count() == 200
+    assert files_by_folder(out) == {f"batch_id=b{r}": 1 for r in RUNS}
