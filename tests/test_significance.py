@@ -4,6 +4,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from churnwise.operators.drift import chi_square_tail, drift_significance
 
@@ -59,3 +60,18 @@ def test_chi_square_tail_at_known_values():
     for statistic, freedom in ((3.841459, 1), (5.991465, 2), (11.070498, 5), (18.307038, 10)):
         assert chi_square_tail(statistic, freedom) == pytest.approx(0.05, abs=1e-6)
     assert chi_square_tail(0.0, 0) == 1.0 and chi_square_tail(5000.0, 3) == 0.0
+
+
+def test_numbers_of_the_batches_are_read_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def seen(value):
+        read.add(1)
+        return value
+
+    base = spark.range(50).select(F.col("id").cast("double").alias("x"), F.lit("a").alias("c"))
+    cur = base.withColumn("batch_id", F.lit("b")).withColumn("x", seen.asNondeterministic()("x"))
+    found = drift_significance(base, cur, ["x"], ["c"], "batch_id").collect()
+    assert {r["feature"]: (r["statistic"], r["drifted"]) for r in found} == {"x": (0.0, False), "c": (0.0, False)}
+    assert read.value == 50
