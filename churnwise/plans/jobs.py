@@ -26,7 +26,7 @@ from churnwise.operators import sampling, tuning
 from churnwise.operators.attribution import attribution_summary
 from churnwise.operators.roles import collect_roles, infer_roles
 from churnwise.plans.operations import ingest_batch_files
-from churnwise.session import baseline_folder, output_folder, source_key
+from churnwise.session import baseline_folder, for_wide_rows, output_folder, source_key
 from churnwise.sources.baseline import baseline_snapshot, committed
 from churnwise.sources.tables import churn_outcomes, read_table, scored_rows, scoring_runs
 from churnwise.sources.writers import gathered, materialize, write_report
@@ -45,6 +45,7 @@ def _run_id() -> str:
 # --- daily quality and drift ----------------------------------------------------------
 
 
+@for_wide_rows
 def quality_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baseline snapshot, roles from the baseline, PSI of all incoming rows against it,
     quality, comparison and drift-verdict reports, and a trial preparation fit."""
