@@ -16,6 +16,7 @@ from churnwise.functions.columns import is_missing
 from churnwise.operators import drift
 from churnwise.operators import maintenance as mt
 from churnwise.operators.models import FittedChurnModel
+from churnwise.session import for_wide_rows
 from churnwise.sources import batch_files
 from churnwise.sources.writers import gathered
 
@@ -114,6 +115,7 @@ def stream_missing_counts(
     )
 
 
+@for_wide_rows
 def stream_batch_drift(
     spark: SparkSession,
     source: str,
