@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import sys
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.session import checkpoint_root, output_folder
@@ -38,6 +40,22 @@ def ship_code(*modules: str) -> None:
         cloudpickle.register_pickle_by_value(sys.modules[name])
 
 
+@contextmanager
+def batches_of(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Whatever is computed inside sends rows to Python functions in batches of so many.
+
+    A task holds a batch several times over: in the JVM, in Arrow and in pandas. The session's
+    own batch size is put back at the end.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def document_texts(docs: DataFrame) -> DataFrame:
     """Only (doc_id, text), with a null text as an empty one.
 

@@ -13,7 +13,7 @@ bytes themselves confirms every match.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -21,13 +21,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnwise.llm.common import durable, ship_code, stored
+from churnwise.llm.common import batches_of, durable, ship_code, stored
 
 ANCHOR_BYTES = 32
 # Where surroundings differ, windows are split into ranges of so many, then into single ones.
 NARROW = 24
 # Longer texts are read in parts of so many windows.
 PART = 1 << 20
+# Texts and ranges go to Python in batches of so many, to spare an executor's memory.
+BATCH = 1000
 POSITION_MASK = np.uint64((1 << 21) - 1)
 FACTOR = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2^64
 
@@ -149,9 +151,10 @@ def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
     columns = ["doc", "text_hash", "anchor", "first", "last", "key", "whole"]
 
     def anchored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = PrefixHashes(PART + length)
         for batch in batches:
-            long_enough = batch[batch["data"].map(len) >= length]
+            sizes = batch["data"].map(len)
+            long_enough = batch[sizes >= length]
+            hashes = PrefixHashes(min(max(sizes, default=0), PART + length))
             found = [anchored_ranges(bytes(data), length, hashes) for data in long_enough["data"]]
             if found:
                 counts = [len(f[0]) for f in found]
@@ -188,10 +191,10 @@ def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
     return settled.unionByName(partly).unionByName(singly)
 
 
-def without_ranges(data: bytes, ranges: list, length: int) -> tuple[bytes, int]:
-    """The bytes outside all windows of the ranges, and how many separate runs were removed."""
+def without_ranges(data: bytes, ranges: Iterable[tuple[int, int]], length: int) -> tuple[bytes, int]:
+    """The bytes outside all windows of the (first, last) ranges, and how many separate runs were removed."""
     kept, runs, end = [], 0, 0
-    for first, last in sorted((r["first"], r["last"]) for r in ranges):
+    for first, last in sorted(ranges):
         if first > end or runs == 0:
             kept.append(data[end:first])
             runs += 1
@@ -211,15 +214,18 @@ def repetition_report(docs: DataFrame, length: int = 400) -> DataFrame:
     data = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
     texts = docs.select("doc_id", doc.alias("doc"), F.xxhash64(data).alias("text_hash"), data.alias("data"))
-    removed = _by_document(repeated_ranges(texts.drop("doc_id"), length), "first", "last")
 
     @F.pandas_udf("n_removed long, n_spans long, kept_sha256 string")
-    def remove(datas: pd.Series, ranges: pd.Series) -> pd.DataFrame:
+    def remove(datas: pd.Series, firsts: pd.Series, lasts: pd.Series) -> pd.DataFrame:
         rows = []
-        for data, own in zip(datas, ranges):
-            kept, runs = without_ranges(bytes(data), own if own is not None else [], length)
+        for data, first, last in zip(datas, firsts, lasts):
+            ranges = [] if first is None else zip(first.tolist(), last.tolist())
+            kept, runs = without_ranges(bytes(data), ranges, length)
             rows.append((len(data) - len(kept), runs, hashlib.sha256(kept).hexdigest()))
         return pd.DataFrame(rows, columns=["n_removed", "n_spans", "kept_sha256"])
 
-    joined = texts.join(removed.hint("shuffle_hash"), DOCUMENT, "left")
-    return joined.select("doc_id", F.octet_length("data").cast("long").alias("n_bytes"), remove("data", "ranges").alias("r")).select("doc_id", "n_bytes", "r.*")
+    with batches_of(docs.sparkSession, BATCH):
+        removed = _by_document(repeated_ranges(texts.drop("doc_id"), length), "first", "last")
+        joined = texts.join(removed.hint("shuffle_hash"), DOCUMENT, "left")
+        report = remove("data", "ranges.first", "ranges.last").alias("r")
+        return stored(joined.select("doc_id", F.octet_length("data").cast("long").alias("n_bytes"), report).select("doc_id", "n_bytes", "r.*"))

@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from churnwise.llm import repeated_spans
 from churnwise.llm.repeated_spans import repetition_report
 
 
@@ -43,3 +44,18 @@ def test_odd_rows(odd_documents, no_documents):
     assert len(rows) == odd_documents.count()
     assert {r.doc_id: r.n_removed for r in rows} == {1: 0, 2: 0, 3: 0, 4: 0, 5: 60_000, None: 0}
     assert repetition_report(no_documents).count() == 0
+
+
+def test_rows_reach_python_in_small_batches(spark, documents, monkeypatch):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before, sizes, stored = spark.conf.get(setting), [], repeated_spans.stored
+
+    def noted(df):
+        sizes.append(int(spark.conf.get(setting)))
+        return stored(df)
+
+    monkeypatch.setattr(repeated_spans, "stored", noted)
+    rows = repetition_report(documents([(1, "ab" * 50), (2, "ab" * 50)]), 60)
+    assert sizes and max(sizes) <= 1000
+    assert spark.conf.get(setting) == before
+    assert {r.n_removed for r in rows.collect()} == {100}
